@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import audits, cleaning, customers, products, reporting, sales
+from basketry.operators import (audits, cleaning, customers, products, reporting, sales,
+                                status_feed)
 from basketry.operators.common import OrderData
+from basketry.plans import merges, warehouse
+from basketry.session import scratch_path
 from basketry.sources.raw import read_raw_tables, read_table
 
 AS_OF = "2026-01-01 00:00:00"
@@ -203,3 +206,79 @@ def gross_margin_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_cost_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return sales.discount_cost_by_category(order_data(spark, folder))
+
+
+# Status feed ---------------------------------------------------------------
+
+def current_order_status(spark: SparkSession, folder: str) -> DataFrame:
+    return status_feed.current_order_status(read_table(spark, folder, "status_updates"))
+
+
+def status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return status_feed.status_funnel(read_table(spark, folder, "status_updates"))
+
+
+def delivery_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    return status_feed.delivery_lead_time(read_table(spark, folder, "status_updates"))
+
+
+def late_status_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return status_feed.late_status_updates(read_table(spark, folder, "status_updates"), 2)
+
+
+def status_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return status_feed.status_mismatch(read_table(spark, folder, "shop_orders"),
+                                       read_table(spark, folder, "status_updates"))
+
+
+# Jobs that write tables ----------------------------------------------------
+# Each run writes under a fresh folder inside the session's checkpoint root
+# (spark.checkpoint.dir, shared storage on a cluster) and returns its report.
+
+def raw_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.raw_table_ingest(spark, folder)
+
+
+def dedup_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.dedup_raw_tables(spark, folder, scratch_path(spark, "dedup"))
+
+
+def clean_and_validate(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.clean_and_validate(spark, folder, scratch_path(spark, "clean"), AS_OF)
+
+
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    stage = scratch_path(spark, "clean")
+    warehouse.clean_and_validate(spark, folder, stage, AS_OF)
+    sources = {name: f"{stage}/{name}" for name in warehouse.WAREHOUSE_TABLES}
+    return warehouse.warehouse_load(spark, sources, scratch_path(spark, "warehouse"))
+
+
+def cleaned_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.cleaned_csv_export(spark, folder, scratch_path(spark, "csv"))
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.warehouse_refresh(spark, folder, scratch_path(spark, "warehouse"), as_of=AS_OF)
+
+
+def analysis_batch(spark: SparkSession, folder: str) -> DataFrame:
+    cleaned = warehouse.cleaned_tables(spark, folder, AS_OF)
+    return warehouse.analysis_batch(spark, cleaned, scratch_path(spark, "analyses"))
+
+
+def incremental_line_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return merges.incremental_line_merge(spark, read_table(spark, folder, "order_lines"),
+                                         read_table(spark, folder, "shop_orders"),
+                                         scratch_path(spark, "line-merge"))
+
+
+def customer_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return merges.customer_master_upsert(spark, read_table(spark, folder, "accounts"),
+                                         scratch_path(spark, "customers"))
+
+
+def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return merges.order_status_upsert(spark, read_table(spark, folder, "shop_orders"),
+                                      read_table(spark, folder, "status_updates"),
+                                      scratch_path(spark, "status-upsert"))
