@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import (audits, cleaning, customers, products, reporting, sales,
-                                status_feed)
+from basketry.operators import (approximate, audits, bundles, cleaning, customers, products,
+                                reporting, sales, status_feed)
 from basketry.operators.common import OrderData
 from basketry.plans import merges, warehouse
 from basketry.session import scratch_path
@@ -282,3 +282,39 @@ def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merges.order_status_upsert(spark, read_table(spark, folder, "shop_orders"),
                                       read_table(spark, folder, "status_updates"),
                                       scratch_path(spark, "status-upsert"))
+
+
+# Estimates, samples, bundles and test-data defects ---------------------------
+
+def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_monthly_active_customers(order_data(spark, folder))
+
+
+def approx_distinct_products_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_products_per_region(order_data(spark, folder))
+
+
+def approx_value_quartile_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_value_quartile_cutoffs(order_data(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_top_products(order_data(spark, folder), 20)
+
+
+def approx_frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_frequent_pairs(order_data(spark, folder), support=20)
+
+
+def sampled_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.sampled_line_audit(read_table(spark, folder, "order_lines"), 0.01, seed=7)
+
+
+def product_bundle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return bundles.product_bundle_groups(order_data(spark, folder), min_support=20)
+
+
+def defect_injection(spark: SparkSession, folder: str) -> DataFrame:
+    tables = {name: read_table(spark, folder, name)
+              for name in ("accounts", "products", "shop_orders", "order_lines")}
+    return warehouse.defect_injection(spark, tables, scratch_path(spark, "defects"), seed=11)

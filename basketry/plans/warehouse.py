@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.operators import audits, cleaning, customers, products, sales
+from basketry.operators import audits, cleaning, customers, defects, products, sales
 from basketry.operators.common import OrderData
 from basketry.schemas import CLEANED_SCHEMAS, ORDER_LINES, RAW_SCHEMAS
 from basketry.sources import csv_io
@@ -218,3 +218,24 @@ def analysis_batch(spark: SparkSession, cleaned: dict[str, DataFrame], out_root:
         commit_snapshot(result, root)
         report.append((name, read_snapshot(spark, root, result.schema).count()))
     return spark.createDataFrame(report, "table_name string, rows bigint")
+
+
+def defect_injection(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
+                     seed: int = 0) -> DataFrame:
+    """Write defective copies of the four tables; report rows changed per defect.
+
+    Each defective table is written once with its defect flags, then the
+    flags are counted from the written copy and the table is republished
+    without them, so the counts always describe exactly the rows written.
+    """
+    out, flags = defects.inject_defects(tables, seed)
+    report = []
+    for name, df in out.items():
+        staged = f"{out_root}/_flagged/{name}"
+        commit_snapshot(df, staged)
+        written = read_snapshot(spark, staged, df.schema)
+        commit_snapshot(written.select(*tables[name].columns), f"{out_root}/{name}")
+        mine = [(d, col) for d, (t, col) in flags.items() if t == name]
+        counts = written.agg(*[F.count_if(col).alias(d) for d, col in mine]).first()
+        report += [(d, name, int(counts[d])) for d, _ in mine]
+    return spark.createDataFrame(report, "defect string, table_name string, rows_changed bigint")
