@@ -14,6 +14,7 @@ from basketry.operators import (approximate, audits, bundles, cleaning, customer
 from basketry.operators.common import OrderData
 from basketry.plans import merges, warehouse
 from basketry.session import scratch_path
+from basketry.streaming import jobs as streams
 from basketry.sources.raw import read_raw_tables, read_table
 
 AS_OF = "2026-01-01 00:00:00"
@@ -318,3 +319,53 @@ def defect_injection(spark: SparkSession, folder: str) -> DataFrame:
     tables = {name: read_table(spark, folder, name)
               for name in ("accounts", "products", "shop_orders", "order_lines")}
     return warehouse.defect_injection(spark, tables, scratch_path(spark, "defects"), seed=11)
+
+
+# Streaming jobs ------------------------------------------------------------
+# The raw tables are read as file streams: every file named <table>*.parquet in
+# the folder, oldest first, so files that arrive later are picked up by the
+# next run from the same checkpoint.
+
+def _stream_source(folder: str, table: str) -> str:
+    return f"{folder.rstrip('/')}/{table}*.parquet"
+
+
+def stream_order_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_order_cleaning(spark, _stream_source(folder, "shop_orders"),
+                                         scratch_path(spark, "stream-orders"))
+
+
+def stream_orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_orphan_lines(spark, _stream_source(folder, "order_lines"),
+                                       read_table(spark, folder, "shop_orders"),
+                                       scratch_path(spark, "stream-orphans"))
+
+
+def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    d = order_data(spark, folder)
+    return streams.stream_category_revenue(spark, _stream_source(folder, "order_lines"),
+                                           read_table(spark, folder, "shop_orders"), d.products,
+                                           scratch_path(spark, "stream-category"))
+
+
+def stream_daily_region_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_daily_region_revenue(spark, _stream_source(folder, "order_lines"),
+                                               read_table(spark, folder, "shop_orders"),
+                                               scratch_path(spark, "stream-region-day"))
+
+
+def stream_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_status_upsert(spark, _stream_source(folder, "status_updates"),
+                                        scratch_path(spark, "stream-status"))
+
+
+def stream_hourly_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_hourly_status_counts(spark, _stream_source(folder, "status_updates"),
+                                               scratch_path(spark, "stream-hourly"), 2)
+
+
+def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_quality_counts(spark, _stream_source(folder, "shop_orders"),
+                                         _stream_source(folder, "order_lines"),
+                                         read_table(spark, folder, "shop_orders"),
+                                         scratch_path(spark, "stream-quality"), AS_OF)
