@@ -74,10 +74,11 @@ def order_gaps(d: OrderData, risk_days: int = 30) -> DataFrame:
     """Every order of a known customer with the time since that customer's previous order."""
     known = d.orders.where(is_known(F.col("customer_id"))).select(
         "order_id", "customer_id", F.col("order_ts").alias("order_date"))
-    with_prev = previous_time(known, "customer_id", "order_date", "previous_order_date")
+    with_prev = previous_time(known, "customer_id", "order_date", "previous_order_date",
+                              tiebreak=["order_id"], per_key=gap_flags(d, risk_days))
     gap = rounded_quotient(micros_between(F.col("previous_order_date"), F.col("order_date")),
                            F.lit(DAY_MICROS), 1)
-    return with_prev.join(gap_flags(d, risk_days), "customer_id").select(
+    return with_prev.select(
         "order_id", "customer_id", "order_date", "previous_order_date",
         gap.alias("days_gap"), "status_flag")
 

@@ -58,9 +58,15 @@ def product_rank_in_category(d: OrderData) -> DataFrame:
 
 
 def basket_counts(d: OrderData) -> DataFrame:
-    """order_id, product_id, n: lines per product within each existing order."""
-    lines = known_order_lines(d, "order_id", "product_id")
-    return lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    """order_id, product_id, n: lines per product within each existing order.
+
+    Lines are hash-partitioned by order_id once; the semi-join with the
+    orders, this count and the later self-join on order_id all reuse that
+    partitioning, so a large basket table is shuffled one time.
+    """
+    lines = d.lines.select("order_id", "product_id").repartition("order_id")
+    known = lines.join(d.orders.select("order_id"), "order_id", "left_semi")
+    return known.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def pair_counts(baskets: DataFrame) -> DataFrame:

@@ -14,30 +14,33 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import epoch_micros
 
 SLICE_SECONDS = 3600
+_NULL_SLICE = -(1 << 62)
 
 
 def previous_time(df: DataFrame, key: str, ts: str, out: str = "previous_ts",
+                  tiebreak: list[str] | None = None, per_key: DataFrame | None = None,
                   slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Add ``out``: ``ts`` of the key's preceding row in ``ts`` order, nulls first.
 
-    Rows with equal times follow each other in any order, so one of them gets
-    the earlier time and the others the shared time; rows after a null time get
-    null. The result equals ``lag(ts)`` over a window partitioned by ``key``.
+    Rows with equal times are ordered by ``tiebreak``. The result equals
+    ``lag(ts)`` over a window partitioned by ``key``. Columns of ``per_key``
+    (one row per key, e.g. a per-customer flag) are attached through the small
+    slice table, so the large side is joined only once, on (key, slice).
     """
-    sliced = df.withColumn(
-        "_slice", F.floor(epoch_micros(F.col(ts)) / F.lit(slice_seconds * 1_000_000)))
-    w_in = Window.partitionBy(key, "_slice").orderBy(F.asc_nulls_first(ts))
+    order = [F.asc_nulls_first(ts)] + [F.col(c) for c in (tiebreak or [])]
+    # Null times form the first slice; a sentinel keeps the join key non-null.
+    sliced = df.withColumn("_slice", F.coalesce(
+        F.floor(epoch_micros(F.col(ts)) / F.lit(slice_seconds * 1_000_000)), F.lit(_NULL_SLICE)))
+    w_in = Window.partitionBy(key, "_slice").orderBy(*order)
     local = (sliced.withColumn("_prev_local", F.lag(ts).over(w_in))
              .withColumn("_pos", F.row_number().over(w_in)))
-    # One row per (key, slice); a null-time slice sorts first and its last time is null.
-    slices = sliced.groupBy(key, "_slice").agg(
-        F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n"))
-    w_slices = Window.partitionBy(key).orderBy(F.asc_nulls_first("_slice"))
+    # One row per (key, slice): the previous slice's last time.
+    slices = sliced.groupBy(key, "_slice").agg(F.max(ts).alias("_last"))
+    w_slices = Window.partitionBy(key).orderBy("_slice")
     slices = slices.select(key, "_slice", F.lag("_last").over(w_slices).alias("_prev_slice_last"))
-    joined = local.join(slices, [local[key].eqNullSafe(slices[key]),
-                                 local["_slice"].eqNullSafe(slices["_slice"])], "left")
-    joined = joined.drop(slices[key]).drop(slices["_slice"])
+    if per_key is not None:
+        slices = slices.join(per_key, key, "left")
+    joined = local.join(slices, [key, "_slice"], "left")
     return (joined.withColumn(out, F.when(F.col("_pos") == 1, F.col("_prev_slice_last"))
                               .otherwise(F.col("_prev_local")))
             .drop("_slice", "_prev_local", "_pos", "_prev_slice_last"))
-
