@@ -1,0 +1,88 @@
+"""Generated order tables with the shape and value domains of the raw feeds.
+
+Every value is drawn from a hash of (seed, column, row id) over ``spark.range``,
+so generation needs no shuffle, runs in parallel at any size, and gives the
+same tables for the same seed whatever the partitioning. The tables come out
+clean; ``operators.defects.inject_defects`` adds the data defects.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Product categories and their subcategories, as in the original order data.
+CATEGORIES = {
+    "Electronics": ["Laptop", "Smartphone", "Headphones"],
+    "Clothing": ["T-Shirt", "Jeans", "Jacket"],
+    "Home": ["Lamp", "Chair", "Blender"],
+    "Books": ["Fiction", "Sci-Fi", "Biography"],
+}
+CUSTOMER_TYPES = ["REGULAR", "PREMIUM", "VIP"]
+ORDER_STATUSES = ["PLACED", "SHIPPED", "DELIVERED", "CANCELLED", "RETURNED"]
+REGIONS = ["EAST", "WEST", "NORTH", "SOUTH"]
+RETURN_SHARE = 0.03
+START_DAY = "2025-01-01"
+
+
+def _uniform(seed: int, tag: str) -> Column:
+    h = F.xxhash64(F.lit(seed), F.lit(tag), F.col("id"))
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+
+
+def _int_between(seed: int, tag: str, low: int, high: int) -> Column:
+    return (F.lit(low) + F.floor(_uniform(seed, tag) * F.lit(high - low + 1))).cast("int")
+
+
+def _money(seed: int, tag: str, low: float, high: float) -> Column:
+    return F.round(F.lit(low) + _uniform(seed, tag) * F.lit(high - low), 2).cast("decimal(12,2)")
+
+
+def _choice(seed: int, tag: str, values: list[str]) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), _int_between(seed, tag, 1, len(values)))
+
+
+def generate_tables(spark: SparkSession, rows: int = 520, seed: int = 0,
+                    partitions: int | None = None) -> dict[str, DataFrame]:
+    """accounts, products, shop_orders and order_lines with ``rows`` rows each."""
+    ids = spark.range(1, rows + 1, numPartitions=partitions)
+    start = F.lit(START_DAY).cast("date")
+    accounts = ids.select(
+        F.concat(F.lit("cust_"), F.col("id")).alias("customer_id"),
+        F.concat(F.lit("Customer "), F.col("id")).alias("customer_name"),
+        F.concat(F.lit("user"), F.col("id"), F.lit("@example.com")).alias("email"),
+        F.date_add(start, _int_between(seed, "registration", 0, 365)).alias("registration_date"),
+        _choice(seed, "type", CUSTOMER_TYPES).alias("customer_type"))
+
+    names = list(CATEGORIES)
+    category = _choice(seed, "category", names)
+    sub_index = _int_between(seed, "subcategory", 1, 3)
+    subcategory = F.element_at(
+        F.element_at(F.create_map(*[x for c in names for x in (F.lit(c), F.array(*map(F.lit, CATEGORIES[c])))]),
+                     category), sub_index)
+    products = ids.select(
+        F.concat(F.lit("PROD_"), F.col("id")).alias("product_id"),
+        F.concat(subcategory, F.lit(" "), F.col("id")).alias("product_name"),
+        category.alias("category"), subcategory.alias("subcategory"),
+        _money(seed, "cost", 5, 500).alias("cost_price"))
+
+    moment = F.make_timestamp_ntz(F.lit(2025), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)) \
+        + F.make_dt_interval(_int_between(seed, "day", 0, 365), _int_between(seed, "hour", 0, 23))
+    orders = ids.select(
+        F.concat(F.lit("ORD_"), F.col("id")).alias("order_id"),
+        F.concat(F.lit("cust_"), _int_between(seed, "buyer", 1, rows)).alias("customer_id"),
+        F.date_format(moment, "yyyy-MM-dd HH:mm:ss").alias("order_date"),
+        _choice(seed, "status", ORDER_STATUSES).alias("status"),
+        _choice(seed, "region", REGIONS).alias("region_code"))
+
+    is_return = _uniform(seed, "is_return") < F.lit(RETURN_SHARE)
+    quantity = F.when(is_return, _int_between(seed, "returned", -5, -1)) \
+        .otherwise(_int_between(seed, "bought", 1, 10))
+    lines = ids.select(
+        F.concat(F.lit("ITEM_"), F.col("id")).alias("item_id"),
+        F.concat(F.lit("ORD_"), _int_between(seed, "order", 1, rows)).alias("order_id"),
+        F.concat(F.lit("PROD_"), _int_between(seed, "product", 1, rows)).alias("product_id"),
+        quantity.alias("quantity"),
+        _money(seed, "price", 10, 600).alias("unit_price"),
+        F.round(_uniform(seed, "discount") * F.lit(100.0), 2).cast("decimal(5,2)").alias("discount_percent"))
+    return {"accounts": accounts, "products": products, "shop_orders": orders, "order_lines": lines}
