@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import (approximate, audits, bundles, cleaning, customers, products,
-                                reporting, sales, status_feed)
+from basketry.operators import (approximate, audits, bundles, cleaning, customers, models,
+                                products, reporting, sales, status_feed)
 from basketry.operators.common import OrderData
 from basketry.plans import merges, warehouse
 from basketry.session import scratch_path
@@ -369,3 +369,13 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
                                          _stream_source(folder, "order_lines"),
                                          read_table(spark, folder, "shop_orders"),
                                          scratch_path(spark, "stream-quality"), AS_OF)
+
+
+# Models --------------------------------------------------------------------
+
+def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.churn_risk_model(order_data(spark, folder))
+
+
+def customer_rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_rfm_clusters(order_data(spark, folder), AS_OF)
