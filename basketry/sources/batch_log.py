@@ -44,28 +44,35 @@ def committed_batches(spark: SparkSession, root: str) -> list[str]:
     return sorted({r["batch"] for r in commits.select("batch").distinct().collect()})
 
 
-def write_batch(df: DataFrame, root: str, batch: str) -> bool:
+def write_batch(df: DataFrame, root: str, batch: str, partition_by: list[str] | None = None) -> bool:
     """Write and commit one batch; False (and nothing written) if already committed.
 
     A folder left by an attempt that died before committing is overwritten.
+    ``partition_by`` lays the batch out in sub-folders so readers can prune.
     """
     spark = df.sparkSession
     if batch in committed_batches(spark, root):
         return False
-    df.write.mode("overwrite").parquet(f"{root}/data/batch={batch}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/data/batch={batch}")
     spark.createDataFrame([(batch, dt.datetime.now())], _COMMIT_SCHEMA) \
         .coalesce(1).write.mode("append").parquet(f"{root}/_commits")
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Union of all committed batches."""
-    batches = committed_batches(spark, root)
+def read_batches(spark: SparkSession, root: str, schema: T.StructType,
+                 before: str | None = None) -> DataFrame:
+    """Union of all committed batches (only those with ids below ``before``, if given)."""
+    batches = [b for b in committed_batches(spark, root) if before is None or b < before]
     empty = spark.createDataFrame([], schema)
     if not batches:
         return empty
     paths = [f"{root}/data/batch={b}" for b in batches]
-    return spark.read.schema(schema).parquet(*paths)
+    # All batches share one base folder, so partition sub-folders are discovered alike.
+    return (spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*paths)
+            .select(*schema.fieldNames()))
 
 
 def commit_snapshot(df: DataFrame, root: str) -> str:
