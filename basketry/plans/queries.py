@@ -379,3 +379,15 @@ def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.customer_rfm_clusters(order_data(spark, folder), AS_OF)
+
+
+def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.return_propensity_model(order_data(spark, folder))
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.monthly_revenue_forecast(order_data(spark, folder), AS_OF)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_recommendations(order_data(spark, folder))
