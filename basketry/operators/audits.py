@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from basketry.functions.dates import FORMAT_YMD_HMS, order_timestamp, parsed_format
 from basketry.functions.text import is_valid_email, normalize_name
-from basketry.schemas import LINE_COLUMNS
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
@@ -166,7 +165,3 @@ def key_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
 def dedup_table(df: DataFrame) -> DataFrame:
     """One row of every group of rows equal in all columns (null equals null)."""
     return df.distinct()
-
-
-def line_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LINE_COLUMNS)

@@ -74,17 +74,21 @@ def monthly_revenue(d: OrderData) -> DataFrame:
 
 
 def year_over_year(d: OrderData) -> DataFrame:
-    """Monthly revenue against the same month one year earlier."""
-    cur = monthly_revenue(d).alias("cur")
-    prev = monthly_revenue(d).select(
-        (F.col("year") + 1).alias("next_year"), F.col("month").alias("prev_month"),
-        F.col("revenue").alias("prev_revenue"))
-    joined = cur.join(prev, (F.col("cur.year") == F.col("next_year"))
-                      & (F.col("cur.month") == F.col("prev_month")), "left")
+    """Monthly revenue against the same month one year earlier.
+
+    Months are aggregated once; a window per calendar month (at most a few
+    dozen rows each) looks at the previous year present, which counts only
+    when it is exactly one year earlier.
+    """
+    monthly = monthly_revenue(d)
+    w = Window.partitionBy("month").orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev = F.when(prev_year == F.col("year") - 1, F.lag("revenue").over(w))
+    joined = monthly.select("year", "month", "revenue", prev.alias("prev_revenue"))
     growth = rounded_quotient((F.col("revenue") - F.col("prev_revenue")) * F.lit(Decimal(100)),
                               F.col("prev_revenue"), 2)
     return joined.select(
-        F.col("cur.year").cast("int").alias("year"), F.col("cur.month").cast("int").alias("month"),
+        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
         money(F.col("revenue")).alias("revenue"),
         money(F.col("prev_revenue")).alias("prev_year_revenue"),
         F.when(F.col("prev_revenue") != 0, growth).alias("yoy_growth_percent"))
