@@ -27,12 +27,16 @@ class OrderData:
     lines:    item_id, order_id, product_id, quantity, unit_price, discount_percent
     products: product_id, product_name (normalized), category, subcategory, cost_price
     accounts: customer_id, customer_name, email, registration_date, customer_type
+    order_revenue: optional order_id, revenue (see ``sales.per_order_purchase_revenue``)
     """
 
     orders: DataFrame
     lines: DataFrame
     products: DataFrame
     accounts: DataFrame
+    # Optional precomputed (order_id, revenue) of purchase lines, shared by a
+    # batch of analyses so the line table is aggregated once.
+    order_revenue: DataFrame | None = None
 
     @staticmethod
     def from_raw(raw: RawTables) -> "OrderData":

@@ -20,6 +20,8 @@ from basketry.operators.common import OrderData, known_order_lines, with_dimensi
 
 def per_order_purchase_revenue(d: OrderData) -> DataFrame:
     """order_id, revenue: exact purchase revenue of each order's lines."""
+    if d.order_revenue is not None:
+        return d.order_revenue
     return (d.lines.where(F.col("quantity") > 0)
             .groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue")))
 

@@ -8,6 +8,7 @@ never doubles rows.
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from basketry.schemas import CLEANED_SCHEMAS, ORDER_LINES, RAW_SCHEMAS
 from basketry.sources import csv_io
 from basketry.sources.batch_log import (commit_snapshot, committed_batches, read_snapshot,
                                         write_batch)
+from basketry.session import checkpoint_root
 from basketry.sources.raw import read_raw_tables, read_table
 
 ISSUE_REPORT_SCHEMA = T.StructType([
@@ -211,6 +213,11 @@ def analysis_batch(spark: SparkSession, cleaned: dict[str, DataFrame], out_root:
     """Run the sixteen warehouse analyses over cleaned tables; one table each."""
     d = OrderData.from_cleaned(cleaned["cleaned_customers"], cleaned["cleaned_products"],
                                cleaned["cleaned_orders"], cleaned["cleaned_order_items"])
+    # Six analyses start from per-order revenue: aggregate the lines once and
+    # keep the result in the shared checkpoint folder for all of them.
+    checkpoint_root(spark)
+    shared = sales.per_order_purchase_revenue(d).checkpoint(eager=True)
+    d = dataclasses.replace(d, order_revenue=shared)
     report = []
     for name, analysis in ANALYSES.items():
         root = f"{out_root}/{name}"

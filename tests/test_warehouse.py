@@ -73,3 +73,16 @@ def test_csv_round_trip_keeps_padding_quotes_and_nulls(spark, scratch):
     back = csv_io.read_csv(spark, path, PRODUCTS)
     assert csv_io.same_rows(df, back)
     assert {r.product_name for r in back.collect()} == {"  padded  ", '\tquote " inside\n', None}
+
+
+def test_analysis_batch_over_cleaned_tables_equals_raw_queries(spark, odd, scratch):
+    from basketry.plans import queries
+
+    out = os.path.join(scratch, "analyses")
+    report = {r.table_name: r.rows for r in
+              warehouse.analysis_batch(spark, warehouse.cleaned_tables(spark, odd), out).collect()}
+    assert set(report) == set(warehouse.ANALYSES)
+    for name in warehouse.ANALYSES:
+        direct = getattr(queries, name)(spark, odd)
+        written = read_snapshot(spark, os.path.join(out, name), direct.schema)
+        assert canonical(written.collect()) == canonical(direct.collect()), name
