@@ -26,13 +26,38 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for a large cluster (about 100 TB of raw lines, ~1000 executors).
+# Scans split into 256 MB tasks; shuffles start wide (AQE merges small
+# partitions down to ~256 MB after seeing real sizes), so one task never holds
+# more than it can sort in memory; skewed join partitions above 512 MB and 5x
+# the median are split. Automatic broadcast stays at 64 MB: dimension joins
+# check row counts themselves (operators.common.with_dimension).
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.shuffle.service.enabled": "true",
+    "spark.decommission.enabled": "true",
+    "spark.storage.decommission.shuffleBlocks.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "basketry",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the recommended settings.
+
+    ``cluster`` adds the large-cluster sizing of CLUSTER_CONF; ``extra`` wins over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    sizing = CLUSTER_CONF if cluster else {}
+    for key, value in {**RECOMMENDED_CONF, **sizing, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
