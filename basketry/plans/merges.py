@@ -101,49 +101,50 @@ def customer_master_upsert(spark: SparkSession, accounts: DataFrame, out_root: s
 
 # Order statuses ------------------------------------------------------------
 
-_ORDER_TARGET = T.StructType(SHOP_ORDERS.fields + [
-    T.StructField("status_source", T.StringType()),
-    T.StructField("status_updated_at", T.TimestampNTZType()),
-    T.StructField("status_rank", T.IntegerType())])
+_STATUS_CHANGES = T.StructType([
+    T.StructField("order_id", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("updated_at", T.TimestampNTZType()), T.StructField("rank", T.IntegerType())])
 ORDER_STATUS_COLUMNS = [f.name for f in SHOP_ORDERS.fields] + ["status_source"]
 
 
 def init_order_table(shop_orders: DataFrame, target_root: str) -> None:
     """Start the order table: one row per order_id, exported statuses."""
-    orders = shop_orders.dropDuplicates(["order_id"]).select(
-        *[f.name for f in SHOP_ORDERS.fields], F.lit("export").alias("status_source"),
-        F.lit(None).cast("timestamp_ntz").alias("status_updated_at"),
-        F.lit(None).cast("int").alias("status_rank"))
-    commit_snapshot(orders, target_root)
+    commit_snapshot(shop_orders.dropDuplicates(["order_id"]), f"{target_root}/orders")
 
 
 def apply_status_batch(spark: SparkSession, feed_batch: DataFrame, number: int,
                        target_root: str, reject_root: str) -> None:
-    """Apply one feed batch: newer changes win, unknown orders are rejected."""
-    target = read_snapshot(spark, target_root, _ORDER_TARGET)
-    rejects = feed_batch.select(*[f.name for f in STATUS_UPDATES.fields]).join(
-        target.select("order_id"), "order_id", "left_anti")
-    latest = status_feed.latest_changes(status_feed.distinct_changes(feed_batch)).select(
-        "order_id", F.col("status").alias("f_status"), F.col("updated_at").alias("f_at"),
-        status_feed.status_rank(F.col("status")).alias("f_rank"))
-    j = target.join(latest, "order_id", "left")
-    newer = F.col("f_at").isNotNull() & (
-        F.col("status_updated_at").isNull()
-        | (F.struct("f_at", "f_rank") > F.struct("status_updated_at", "status_rank")))
-    merged = j.select(
-        "order_id", "customer_id", "order_date",
-        F.when(newer, F.col("f_status")).otherwise(F.col("status")).alias("status"), "region_code",
-        F.when(newer, F.lit("feed")).otherwise(F.col("status_source")).alias("status_source"),
-        F.when(newer, F.col("f_at")).otherwise(F.col("status_updated_at")).alias("status_updated_at"),
-        F.when(newer, F.col("f_rank")).otherwise(F.col("status_rank")).alias("status_rank"))
+    """Apply one feed batch: record each known order's newest change; reject unknown orders.
+
+    A batch writes only its own changes, so its cost follows the batch, not
+    the order table. Replaying a batch id is a no-op.
+    """
+    order_ids = read_snapshot(spark, f"{target_root}/orders", SHOP_ORDERS).select("order_id")
+    feed = feed_batch.select(*[f.name for f in STATUS_UPDATES.fields])
+    rejects = feed.join(order_ids, "order_id", "left_anti")
+    known = feed.join(order_ids, "order_id", "left_semi")
+    newest = status_feed.latest_changes(status_feed.distinct_changes(known)).select(
+        "order_id", "status", "updated_at", status_feed.status_rank(F.col("status")).alias("rank"))
     write_batch(rejects, reject_root, batch_id(number))
-    commit_snapshot(merged, target_root)
+    write_batch(newest, f"{target_root}/status_changes", batch_id(number))
+
+
+def read_order_table(spark: SparkSession, target_root: str) -> DataFrame:
+    """Orders with the newest applied feed status (by updated_at, then status order)."""
+    orders = read_snapshot(spark, f"{target_root}/orders", SHOP_ORDERS)
+    log = read_batches(spark, f"{target_root}/status_changes", _STATUS_CHANGES)
+    newest = log.groupBy("order_id").agg(F.max(F.struct("updated_at", "rank", "status")).alias("n"))
+    j = orders.join(newest, "order_id", "left")
+    return j.select(
+        "order_id", "customer_id", "order_date",
+        F.coalesce(F.col("n.status"), F.col("status")).alias("status"), "region_code",
+        F.when(F.col("n").isNotNull(), "feed").otherwise("export").alias("status_source"))
 
 
 def order_status_upsert(spark: SparkSession, shop_orders: DataFrame, feed: DataFrame,
                         out_root: str, batches: int = 4) -> DataFrame:
-    target, rejects = f"{out_root}/orders", f"{out_root}/status_rejects"
+    target, rejects = f"{out_root}/order_table", f"{out_root}/status_rejects"
     init_order_table(shop_orders, target)
     for number, batch in enumerate(cut_in_batches(feed, batches)):
         apply_status_batch(spark, batch, number, target, rejects)
-    return read_snapshot(spark, target, _ORDER_TARGET).select(*ORDER_STATUS_COLUMNS)
+    return read_order_table(spark, target)
