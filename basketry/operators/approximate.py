@@ -22,6 +22,7 @@ from basketry.schemas import LINE_COLUMNS
 # holds with a wide margin.
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
+COPY_CHUNK = 4096
 
 
 def approx_monthly_active_customers(d: OrderData) -> DataFrame:
@@ -111,7 +112,15 @@ def sampled_line_audit(order_lines: DataFrame, fraction: float = 0.01, seed: int
     approx = F.round(mean + z * F.sqrt(mean * F.lit(1 - fraction)))
     large = F.least(F.greatest(approx, F.lit(0)), n.cast("double")).cast("int")
     keep = F.when(n <= 64, per_copy).otherwise(large)
-    return (groups.withColumn("_k", keep).where(F.col("_k") > 0)
-            .select(*LINE_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("_k"))).alias("_copy"))
+    kept = groups.withColumn("_k", keep).where(F.col("_k") > 0)
+    # Copies are emitted in chunks of at most COPY_CHUNK, and the chunks are
+    # spread over tasks, so even a group holding a large share of all rows
+    # never builds one huge array or sits in one task.
+    k = F.col("_k")
+    chunks = kept.select(*LINE_COLUMNS, k, F.explode(
+        F.sequence(F.lit(0), F.floor((k - 1) / F.lit(COPY_CHUNK)).cast("int"))).alias("_c"))
+    spread = chunks.repartition(F.col("_c"), *[F.col(c) for c in LINE_COLUMNS])
+    sizes = F.least(F.lit(COPY_CHUNK), k - F.col("_c") * F.lit(COPY_CHUNK))
+    return (spread.select(*LINE_COLUMNS, F.explode(F.array_repeat(F.lit(1), sizes)).alias("_copy"))
             .drop("_copy"))
 

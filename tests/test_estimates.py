@@ -88,3 +88,17 @@ def test_sample_laws(spark, odd):
     assert all(source[r] >= c for r, c in Counter(rows_a).items())
     n = lines.count()
     assert abs(len(rows_a) - 0.05 * n) <= 4 * (n * 0.05 * 0.95) ** 0.5
+
+
+def test_sample_of_a_hot_group_of_copies(spark):
+    # One made-up line repeated 200,000 times, plus a few distinct lines.
+    from basketry.schemas import ORDER_LINES
+    hot = spark.range(200_000).select(
+        F.lit("ITEM_1").alias("item_id"), F.lit("ORD_1").alias("order_id"), F.lit("PROD_1").alias("product_id"),
+        F.lit(1).alias("quantity"), F.lit(None).cast("decimal(12,2)").alias("unit_price"),
+        F.lit(None).cast("decimal(5,2)").alias("discount_percent"))
+    rest = spark.createDataFrame([(f"I{i}", "O", "P", 1, None, None) for i in range(1000)], ORDER_LINES)
+    lines = hot.unionByName(rest)
+    n = lines.count()
+    got = approximate.sampled_line_audit(lines, 0.1, seed=5).count()
+    assert abs(got - 0.1 * n) <= 4 * (n * 0.1 * 0.9) ** 0.5
