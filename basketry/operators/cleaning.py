@@ -72,7 +72,18 @@ def clean_products(products: DataFrame) -> DataFrame:
         "category", "subcategory", "cost_price")
 
 
-def split_orphan_lines(order_lines: DataFrame, shop_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines with an existing order, orphan lines): together exactly order_lines."""
-    return (drop_orphan_lines(order_lines, shop_orders),
-            orphan_order_lines(order_lines, shop_orders))
+def flag_orphan_lines(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """The six line columns plus ``is_orphan``, from one join with the distinct order ids."""
+    order_ids = shop_orders.select("order_id").distinct().withColumn("_known", F.lit(True))
+    return (order_lines.select(*LINE_COLUMNS).join(order_ids, "order_id", "left")
+            .select(*LINE_COLUMNS, F.col("_known").isNull().alias("is_orphan")))
+
+
+def split_orphan_lines(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines with an existing order, orphan lines) of ``flag_orphan_lines`` output.
+
+    Both come from the same flagged lines, so a caller that persists them
+    shuffles the line table once for both outputs.
+    """
+    return (flagged.where(~F.col("is_orphan")).select(*LINE_COLUMNS),
+            flagged.where(F.col("is_orphan")).select(*LINE_COLUMNS))

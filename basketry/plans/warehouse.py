@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,11 +59,17 @@ def raw_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def cleaned_tables(spark: SparkSession, raw_folder: str,
-                   as_of: str = audits.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The six outputs of the cleaning job, as lazy DataFrames."""
+def cleaned_tables(spark: SparkSession, raw_folder: str, as_of: str = audits.DEFAULT_AS_OF,
+                   flagged_lines: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six outputs of the cleaning job, as lazy DataFrames.
+
+    ``flagged_lines`` (from ``cleaning.flag_orphan_lines``) may be passed in
+    already persisted, so both line outputs share one join.
+    """
     raw = read_raw_tables(spark, raw_folder)
-    items, orphans = cleaning.split_orphan_lines(raw.order_lines, raw.shop_orders)
+    if flagged_lines is None:
+        flagged_lines = cleaning.flag_orphan_lines(raw.order_lines, raw.shop_orders)
+    items, orphans = cleaning.split_orphan_lines(flagged_lines)
     return {
         "cleaned_customers": raw.accounts,
         "cleaned_products": cleaning.clean_products(raw.products),
@@ -87,12 +94,20 @@ def clean_and_validate(spark: SparkSession, raw_folder: str, out_root: str,
     With ``skip_written``, tables that already have a committed version are
     kept (used when resuming an interrupted refresh).
     """
+    raw = read_raw_tables(spark, raw_folder)
+    # The flagged lines feed both cleaned_order_items and orphan_items; keeping
+    # them on executor disk means the line table is joined and shuffled once.
+    # Lost blocks are recomputed from the scan.
+    flagged = cleaning.flag_orphan_lines(raw.order_lines, raw.shop_orders).persist(StorageLevel.DISK_ONLY)
     counts = []
-    for name, df in cleaned_tables(spark, raw_folder, as_of).items():
-        root = f"{out_root}/{name}"
-        if not (skip_written and committed_batches(spark, root)):
-            commit_snapshot(df, root)
-        counts.append((name, read_snapshot(spark, root, CLEANED_OUTPUTS[name]).count()))
+    try:
+        for name, df in cleaned_tables(spark, raw_folder, as_of, flagged).items():
+            root = f"{out_root}/{name}"
+            if not (skip_written and committed_batches(spark, root)):
+                commit_snapshot(df, root)
+            counts.append((name, read_snapshot(spark, root, CLEANED_OUTPUTS[name]).count()))
+    finally:
+        flagged.unpersist()
     return _count_rows(spark, counts)
 
 
