@@ -1,4 +1,4 @@
-"""Run a query's reference DuckDB statement and compare it with Spark's rows."""
+"""Run a query's DuckDB statement and compare it with Spark's rows."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ import pytest
 from oracle import canonical, diff, duckdb_rows
 
 from basketry.operators import customers, products, reporting, sales
-from basketry.operators import reference_sql
+from basketry.operators import sql_statements
 from basketry.operators.common import OrderData
 from basketry.plans import queries as q
 from basketry.sources.raw import read_raw_tables
@@ -71,7 +71,7 @@ TIME_SENSITIVE = ["order_gaps", "monthly_order_counts", "regional_running_revenu
 
 @pytest.mark.parametrize("name", TIME_SENSITIVE)
 def test_results_do_not_depend_on_session_zone(spark, odd, name):
-    columns, expected = duckdb_rows(odd, reference_sql.statement(name))
+    columns, expected = duckdb_rows(odd, sql_statements.statement(name))
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         got = [tuple(r) for r in getattr(q, name)(spark, odd).collect()]
