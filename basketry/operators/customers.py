@@ -6,13 +6,15 @@ with a large share of all orders still costs one pre-aggregated row per task.
 
 from __future__ import annotations
 
+import dataclasses
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import micros_between
-from basketry.functions.measures import (is_known, money, returned_units, rounded_quotient)
+from basketry.functions.measures import (is_known, money, purchase_revenue, returned_units,
+                                         rounded_quotient)
 from basketry.operators.common import OrderData, with_dimension
 from basketry.operators.ranking import global_position, running_share, tile_of
 from basketry.operators.sales import order_revenue_pairs
@@ -156,11 +158,15 @@ def customer_profile(d: OrderData, risk_days: int = 30) -> DataFrame:
     base = known.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.min("order_ts").alias("first_order_ts"), F.max("order_ts").alias("last_order_ts"))
-    per_order_returns = d.lines.where(F.col("quantity") < 0).groupBy("order_id").agg(
-        F.sum(returned_units()).alias("returned"))
-    returns = (known.select("order_id", "customer_id").join(per_order_returns, "order_id")
+    # One pass over the lines gives both per-order revenue (for the value
+    # tiers) and returned units, so the line table is shuffled once.
+    per_order = d.lines.groupBy("order_id").agg(
+        F.sum(purchase_revenue()).alias("revenue"), F.sum(returned_units()).alias("returned"),
+        F.count_if(F.col("quantity") > 0).alias("purchase_lines"))
+    revenue = per_order.where(F.col("purchase_lines") > 0).select("order_id", "revenue")
+    returns = (known.select("order_id", "customer_id").join(per_order, "order_id")
                .groupBy("customer_id").agg(F.sum("returned").alias("returned")))
-    tiers = value_quartiles(d).select("customer_id", F.col("total_value").alias("lifetime_revenue"),
+    tiers = value_quartiles(dataclasses.replace(d, order_revenue=revenue)).select("customer_id", F.col("total_value").alias("lifetime_revenue"),
                                       "quartile_label")
     out = (base.join(tiers, "customer_id", "left")
            .join(gap_flags(d, risk_days), "customer_id", "left")
