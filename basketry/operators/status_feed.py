@@ -95,3 +95,26 @@ def apply_status_feed(shop_orders: DataFrame, feed: DataFrame) -> tuple[DataFram
         F.when(F.col("feed_status").isNotNull(), "feed").otherwise("export").alias("status_source"))
     rejects = feed.join(shop_orders.select("order_id"), "order_id", "left_anti")
     return merged, rejects
+
+
+def status_transition_times(feed: DataFrame) -> DataFrame:
+    """Hours from first PLACED to first SHIPPED and from first SHIPPED to first DELIVERED.
+
+    One row per order with at least one of the two transitions; a missing
+    step leaves its duration null. Status is compared case-insensitively and
+    repeated deliveries of a change do not matter.
+    """
+    status = F.upper("status")
+
+    def first(name: str) -> Column:
+        return F.min(F.when(status == name, F.col("updated_at"))).alias(name.lower() + "_at")
+
+    per_order = feed.groupBy("order_id").agg(first("PLACED"), first("SHIPPED"), first("DELIVERED"))
+
+    def hours(start: str, end: str) -> Column:
+        return micros_between(F.col(start), F.col(end)).cast("double") / F.lit(3.6e9)
+
+    out = per_order.select("order_id", "placed_at", "shipped_at", "delivered_at",
+                           hours("placed_at", "shipped_at").alias("hours_to_ship"),
+                           hours("shipped_at", "delivered_at").alias("hours_to_deliver"))
+    return out.where(F.col("hours_to_ship").isNotNull() | F.col("hours_to_deliver").isNotNull())

@@ -391,3 +391,7 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return models.product_recommendations(order_data(spark, folder))
+
+
+def status_transition_times(spark: SparkSession, folder: str) -> DataFrame:
+    return status_feed.status_transition_times(read_table(spark, folder, "status_updates"))
