@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from basketry.operators import status_feed
 from basketry.schemas import ACCOUNTS, LINE_COLUMNS, ORDER_LINES, SHOP_ORDERS, STATUS_UPDATES
-from basketry.sources.batch_log import (commit_snapshot, read_batches, read_snapshot, with_row_order,
-                                        write_batch)
+from basketry.sources.batch_log import (commit_snapshot, compact, read_batches, read_snapshot,
+                                        with_row_order, write_batch)
 
 
 def batch_id(number: int) -> str:
@@ -82,6 +82,19 @@ def upsert_customer_batch(batch: DataFrame, number: int, target_root: str) -> No
     write_batch(rows, target_root, batch_id(number))
 
 
+def _newest_customer_rows(log: DataFrame) -> DataFrame:
+    """The log reduced to each customer's newest row (same schema)."""
+    cols = [f.name for f in _CUSTOMER_LOG.fields]
+    newest = log.groupBy("customer_id").agg(
+        F.max_by(F.struct(*cols), F.struct("_batch", "_pos")).alias("r"))
+    return newest.select("r.*")
+
+
+def compact_customer_master(spark: SparkSession, target_root: str) -> str | None:
+    """Fold the customer log into one row per customer; later batches add on top."""
+    return compact(spark, target_root, _CUSTOMER_LOG, _newest_customer_rows)
+
+
 def read_customer_master(spark: SparkSession, target_root: str) -> DataFrame:
     """One row per customer_id: the last-sent version across all batches."""
     cols = [f.name for f in ACCOUNTS.fields]
@@ -129,6 +142,16 @@ def apply_status_batch(spark: SparkSession, feed_batch: DataFrame, number: int,
     write_batch(newest, f"{target_root}/status_changes", batch_id(number))
 
 
+def _newest_status_rows(log: DataFrame) -> DataFrame:
+    newest = log.groupBy("order_id").agg(F.max(F.struct("updated_at", "rank", "status")).alias("n"))
+    return newest.select("order_id", "n.status", "n.updated_at", "n.rank")
+
+
+def compact_status_changes(spark: SparkSession, target_root: str) -> str | None:
+    """Fold the applied status changes into one newest change per order."""
+    return compact(spark, f"{target_root}/status_changes", _STATUS_CHANGES, _newest_status_rows)
+
+
 def read_order_table(spark: SparkSession, target_root: str) -> DataFrame:
     """Orders with the newest applied feed status (by updated_at, then status order)."""
     orders = read_snapshot(spark, f"{target_root}/orders", SHOP_ORDERS)

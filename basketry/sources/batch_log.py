@@ -62,17 +62,59 @@ def write_batch(df: DataFrame, root: str, batch: str, partition_by: list[str] |
     return True
 
 
+def _base(spark: SparkSession, root: str) -> str | None:
+    """Id of the newest committed compaction (the last batch it includes)."""
+    bases = committed_batches(spark, f"{root}/_compacted")
+    return bases[-1] if bases else None
+
+
+def _read(spark: SparkSession, base_path: str, paths: list[str], schema: T.StructType) -> DataFrame:
+    # One base folder for all paths, so partition sub-folders are discovered alike.
+    return (spark.read.schema(schema).option("basePath", base_path).parquet(*paths)
+            .select(*schema.fieldNames()))
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
                  before: str | None = None) -> DataFrame:
-    """Union of all committed batches (only those with ids below ``before``, if given)."""
-    batches = [b for b in committed_batches(spark, root) if before is None or b < before]
-    empty = spark.createDataFrame([], schema)
-    if not batches:
-        return empty
-    paths = [f"{root}/data/batch={b}" for b in batches]
-    # All batches share one base folder, so partition sub-folders are discovered alike.
-    return (spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*paths)
-            .select(*schema.fieldNames()))
+    """Union of all committed batches (only those with ids below ``before``, if given).
+
+    After a compaction, its base table stands in for every batch up to the
+    base id, and only later batches are read on top of it. Batches are never
+    deleted, so a reader looking further back than the base still can.
+    """
+    base = _base(spark, root)
+    if base is not None and before is not None and base >= before:
+        base = None
+    batches = [b for b in committed_batches(spark, root)
+               if (before is None or b < before) and (base is None or b > base)]
+    frames = []
+    if base is not None:
+        frames.append(_read(spark, f"{root}/_compacted/data",
+                            [f"{root}/_compacted/data/batch={base}"], schema))
+    if batches:
+        frames.append(_read(spark, f"{root}/data", [f"{root}/data/batch={b}" for b in batches], schema))
+    if not frames:
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, reduce) -> str | None:
+    """Fold all committed batches into one base with ``reduce`` (log -> smaller log).
+
+    ``reduce`` must keep the log's schema and meaning, e.g. keep only the
+    newest row per key. Returns the id of the last batch folded in. Running it
+    again without new batches is a no-op.
+    """
+    batches = committed_batches(spark, root)
+    if not batches or batches[-1] == _base(spark, root):
+        return _base(spark, root)
+    upto = batches[-1]
+    folded = reduce(read_batches(spark, root, schema)).select(*schema.fieldNames())
+    write_batch(folded, f"{root}/_compacted", upto)
+    return upto
 
 
 def commit_snapshot(df: DataFrame, root: str) -> str:

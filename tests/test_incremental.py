@@ -50,3 +50,28 @@ def test_status_upsert_any_batches(spark, odd, scratch):
             assert (r.status, r.status_source) == (current[r.order_id], "feed")
         else:
             assert r.status_source == "export"
+
+
+def test_compaction_keeps_the_same_tables(spark, odd, scratch):
+    accounts = read_table(spark, odd, "accounts")
+    parts = merges.cut_in_batches(accounts, 6)
+    target = os.path.join(scratch, "customers")
+    for number, batch in enumerate(parts[:3]):
+        merges.upsert_customer_batch(batch, number, target)
+    merges.compact_customer_master(spark, target)
+    assert merges.compact_customer_master(spark, target) == merges.batch_id(2)  # nothing new: no-op
+    for number, batch in enumerate(parts[3:], start=3):
+        merges.upsert_customer_batch(batch, number, target)
+    merges.upsert_customer_batch(parts[1], 1, target)  # a replay after compaction changes nothing
+    expected = merges.customer_master_upsert(spark, accounts, os.path.join(scratch, "plain"), 6)
+    assert canonical(merges.read_customer_master(spark, target).collect()) == canonical(expected.collect())
+
+    orders, feed = read_table(spark, odd, "shop_orders"), read_table(spark, odd, "status_updates")
+    table = os.path.join(scratch, "orders")
+    merges.init_order_table(orders, table)
+    for number, batch in enumerate(merges.cut_in_batches(feed, 4)):
+        merges.apply_status_batch(spark, batch, number, table, os.path.join(scratch, "rejects"))
+        if number == 1:
+            merges.compact_status_changes(spark, table)
+    plain = merges.order_status_upsert(spark, orders, feed, os.path.join(scratch, "plain-orders"), 4)
+    assert canonical(merges.read_order_table(spark, table).collect()) == canonical(plain.collect())
