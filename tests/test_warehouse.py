@@ -86,3 +86,23 @@ def test_analysis_batch_over_cleaned_tables_equals_raw_queries(spark, odd, scrat
         direct = getattr(queries, name)(spark, odd)
         written = read_snapshot(spark, os.path.join(out, name), direct.schema)
         assert canonical(written.collect()) == canonical(direct.collect()), name
+
+
+def test_refresh_resumes_after_a_stop(spark, small, scratch):
+    from basketry.sources.batch_log import committed_batches, write_batch
+
+    wh = os.path.join(scratch, "wh")
+    key = warehouse._run_key(small)
+    stage = f"{wh}/_staging/{key}"
+    # A run that stopped after cleaning and after loading one table.
+    warehouse.clean_and_validate(spark, small, stage)
+    marker = spark.range(1).select(F.lit(key).alias("run"))
+    write_batch(marker, f"{wh}/_steps", f"{key}-clean")
+    warehouse.warehouse_load(spark, {"cleaned_orders": f"{stage}/cleaned_orders"}, wh)
+    write_batch(marker, f"{wh}/_steps", f"{key}-load-cleaned_orders")
+    resumed = canonical(warehouse.warehouse_refresh(spark, small, wh).collect())
+    fresh = canonical(warehouse.warehouse_refresh(spark, small, os.path.join(scratch, "fresh")).collect())
+    assert resumed == fresh
+    # The finished steps were not redone: one committed version each.
+    assert committed_batches(spark, f"{wh}/cleaned_orders") == ["000000000001"]
+    assert committed_batches(spark, f"{stage}/cleaned_order_items") == ["000000000001"]
