@@ -79,3 +79,12 @@ def test_results_do_not_depend_on_session_zone(spark, odd, name):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     problem = diff(expected, got)
     assert not problem, problem
+
+
+@pytest.mark.parametrize("name", ["value_quartiles", "revenue_concentration", "order_gaps",
+                                  "category_shift", "cohort_retention", "top_customers"])
+def test_results_unchanged_by_repartitioning(spark, d, name):
+    shuffled = OrderData(d.orders.repartition(7), d.lines.repartition(3), d.products.repartition(2),
+                         d.accounts.repartition(5))
+    query = getattr(customers, name)
+    assert canonical(query(d).collect()) == canonical(query(shuffled).collect())
