@@ -1,11 +1,6 @@
 """Product bundles: connected components of the frequent co-purchase graph.
 
-Components are found by iterated min-label propagation: every product starts
-with its own id as label and repeatedly takes the smallest label among itself
-and its neighbours. Each round is one join and one aggregation; the labels are
-checkpointed every round so the plan does not grow with the number of rounds.
-The fixed point is the smallest product id of each component, whatever the
-number of rounds or the order of updates.
+A bundle is named by its smallest product id, whatever the order of the links.
 """
 
 from __future__ import annotations
@@ -14,33 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.common import OrderData
+from basketry.operators.graph import connected_components
 from basketry.operators.products import basket_counts, pair_counts
-from basketry.session import checkpoint_root
-
-MAX_ROUNDS = 200
-
-
-def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
-    """node, component: the smallest node id reachable from each node."""
-    checkpoint_root(edges.sparkSession)
-    both = (edges.select(F.col(src).alias("node"), F.col(dst).alias("nbr"))
-            .unionByName(edges.select(F.col(dst).alias("node"), F.col(src).alias("nbr")))
-            .distinct().checkpoint())
-    labels = (both.groupBy("node").agg(F.min("nbr").alias("m"))
-              .select("node", F.least("node", "m").alias("label")).checkpoint())
-    for _ in range(MAX_ROUNDS):
-        offered = (both.join(labels.withColumnRenamed("node", "nbr"), "nbr")
-                   .groupBy("node").agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-                   .checkpoint())
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-
 
 def product_bundle_groups(d: OrderData, min_support: int = 20) -> DataFrame:
     """product_id, group_id (smallest id in its component), group_size."""
