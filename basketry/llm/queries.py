@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import packing, simhash, token_counts
+from basketry.llm import packing, personal_data, simhash, token_counts
 from basketry.sources.raw import table_path
 
 
@@ -25,3 +25,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return simhash.simhash_groups(_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts per kind, spans and their scores."""
+    return personal_data.span_digest(_table(spark, folder, "documents"))

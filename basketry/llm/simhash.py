@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import pick, stored, texts
+from basketry.llm.tables import numbered, place, stored, texts
 from basketry.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -214,6 +214,7 @@ def one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> D
     groups = simhash_groups(documents, shingle_words)
     leaders = groups.where("doc_id = component_id").select(
         F.col("doc_id").alias("leader_id")).distinct()
-    ids = pick(documents, "doc_id").columns[0]
-    named = documents.join(leaders, F.col(ids) == F.col("leader_id")).drop("leader_id")
-    return named.dropDuplicates([ids]).unionByName(documents.where(F.col(ids).isNull()))
+    rows, doc_id = numbered(documents), place(documents, "doc_id")
+    named = rows.join(leaders, F.col(doc_id) == F.col("leader_id")).drop("leader_id")
+    return (named.dropDuplicates([doc_id]).unionByName(rows.where(F.col(doc_id).isNull()))
+            .toDF(*documents.columns))

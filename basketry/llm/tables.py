@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from basketry.session import scratch_path
 
 
-def pick(df: DataFrame, *names: str) -> DataFrame:
-    """The columns with exactly these names, whatever other columns are called.
+def numbered(df: DataFrame) -> DataFrame:
+    """The table with its columns named by position: _0, _1, ...
 
-    Columns are addressed by position, so an extra column that differs only in
-    case, or a repeated name, never makes a reference ambiguous.
+    Extra columns that repeat a name or differ from it only in case then never
+    make a reference ambiguous; ``toDF(*df.columns)`` restores the names.
     """
-    by_position = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
-    return by_position.select(*[F.col(f"_{df.columns.index(n)}").alias(n) for n in names])
+    return df.toDF(*[f"_{i}" for i in range(len(df.columns))])
+
+
+def place(df: DataFrame, name: str) -> str:
+    """The name that the first column called exactly ``name`` has in ``numbered(df)``."""
+    return f"_{df.columns.index(name)}"
+
+
+def pick(df: DataFrame, *names: str) -> DataFrame:
+    """The columns with exactly these names, whatever other columns are called."""
+    return numbered(df).select(*[F.col(place(df, n)).alias(n) for n in names])
 
 
 def texts(documents: DataFrame, *extra: str) -> DataFrame:
