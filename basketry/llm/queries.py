@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import packing, personal_data, simhash, token_counts
+from basketry.llm import (contamination, language, licenses, packing, personal_data, quality,
+                          repeated_passages, simhash, token_counts)
 from basketry.sources.raw import table_path
 
 
@@ -30,3 +31,31 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts per kind, spans and their scores."""
     return personal_data.span_digest(_table(spark, folder, "documents"))
+
+
+def passages_in_several_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty or more words that occur in more than one document."""
+    return repeated_passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found inside documents."""
+    return contamination.contaminated(_table(spark, folder, "documents"),
+                                      _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; one in four is held out from learning."""
+    return language.document_languages(_table(spark, folder, "documents"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document and whether it reaches the top grade."""
+    documents = _table(spark, folder, "documents")
+    return quality.graded_documents(
+        documents, quality.fit_grades(documents, _table(spark, folder, "labels")))
+
+
+def license_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that state a licence, with its family."""
+    return licenses.license_paragraphs(_table(spark, folder, "documents"))
