@@ -1,7 +1,6 @@
 """Quality grades from an ordinal (cumulative-link) regression on rated documents.
 
-A rating counts the checks a document passed: sound writing and no abuse, so 0,
-1 or 2. One weight per hashed text feature is shared by all grades; ordered
+The ratings are 0 for abusive, 1 for poor and 2 for sound text. One weight per hashed text feature is shared by all grades; ordered
 thresholds cut the resulting score into grades. That yields an expected grade
 for ranking and the probability of the top grade for selection.
 """
@@ -26,9 +25,10 @@ SLOTS = 1 << 18
 # The model is fitted on at most this many rated documents, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 6000
 # A feature carries a weight if it occurs in this many training documents and this share
-# of them, and their mean grade is this many standard errors from the overall mean.
+# of them, and their mean grade is this many standard errors below the overall mean. Only
+# signs of defects count: common words would otherwise make up for them in long texts.
 MIN_DOCUMENTS = 5
-MIN_SHARE = 0.005
+MIN_SHARE = 0.015
 MIN_DEVIATION = 5.0
 KEEP_PROBABILITY = 0.5
 _WORD = re.compile(r"\S+")
@@ -86,8 +86,8 @@ def kept_documents(documents: DataFrame, model: GradeModel) -> DataFrame:
 def fit_grades(documents: DataFrame, labels: DataFrame) -> GradeModel:
     """Fit on a bounded sample of the documents that ``labels`` (doc_id, quality, toxic) rates.
 
-    Rows without both labels or without text are left out; a document rated
-    twice counts twice. Without any rated document every text gets the top grade.
+    Rows without both labels or without text are left out; equal
+    documents with equal ratings count once. Without any rated document every text gets the top grade.
     """
     rated = pick(labels, "doc_id", "quality", "toxic").where(
         "quality is not null and toxic is not null")
@@ -95,14 +95,18 @@ def fit_grades(documents: DataFrame, labels: DataFrame) -> GradeModel:
               .limit(TRAINING_DOCUMENTS))
     rows = (pick(documents, "doc_id", "text").where("text is not null")
             .join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "text", (F.col("quality") + 1 - F.col("toxic")).alias("grade")))
+            .select("doc_id", "text",
+                    F.when(F.col("toxic") > 0, 0).when(F.col("quality") > 0, 2).otherwise(1)
+                    .alias("grade")))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     # Features, not texts, reach the driver.
     sample = rows.mapInArrow(_feature_rows, f"doc_id {id_type}, grade int, slots array<int>") \
         .orderBy("doc_id", "grade").toArrow()
-    grades = sample.column("grade").to_numpy()
-    return train_grades([np.asarray(s, np.int64) for s in sample.column("slots").to_pylist()],
-                        np.clip(grades, 0, GRADES - 1))
+    # Copies of a document would make its chance words look telling.
+    distinct = dict.fromkeys(zip(map(tuple, sample.column("slots").to_pylist()),
+                                 sample.column("grade").to_pylist()))
+    return train_grades([np.array(slots, np.int64) for slots, _ in distinct],
+                        np.array([grade for _, grade in distinct], np.int64))
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +144,8 @@ def _score(text: str, weights: np.ndarray) -> float:
     return float(weights[features(text)].sum())
 
 
-def train_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 300,
-                 rate: float = 0.1, shrink: float = 0.002) -> GradeModel:
+def train_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 1000,
+                 rate: float = 0.5, shrink: float = 1e-5) -> GradeModel:
     """Maximum likelihood by gradient steps with per-weight step sizes and shrinkage."""
     weights, thresholds = np.zeros(SLOTS), np.full(GRADES - 1, -3.0)
     if not rows:
@@ -151,16 +155,14 @@ def train_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 300,
     times = np.bincount(slots, minlength=SLOTS)
     deviation = np.bincount(slots, (grades - grades.mean())[owner], SLOTS) / (
         np.sqrt(np.maximum(times, 1)) * max(grades.std(), 1e-9))
-    telling = (times >= max(MIN_DOCUMENTS, MIN_SHARE * len(rows))) & (abs(deviation) >= MIN_DEVIATION)
+    telling = (times >= max(MIN_DOCUMENTS, MIN_SHARE * len(rows))) & (deviation <= -MIN_DEVIATION)
     keep = telling[slots]
     used, column = np.unique(slots[keep], return_inverse=True)
     owner = owner[keep]
     share = np.bincount(grades, minlength=GRADES) / len(grades)
     above = np.clip(1 - np.cumsum(share)[:-1], 0.01, 0.99)
     thresholds = -np.log(above / (1 - above))
-    # Rare grades count as much as common ones.
-    balance = 1 / np.maximum(share * GRADES, 0.05)[grades]
-    balance /= balance.sum()
+    balance = 1 / len(rows)
     local, seen = np.zeros(len(used)), np.zeros(len(used)) + 1e-8
     edge_seen = np.zeros(GRADES - 1) + 1e-8
     target = grades[:, None] >= np.arange(1, GRADES)[None, :]
@@ -173,7 +175,7 @@ def train_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 300,
         index = np.arange(len(rows))
         chance = np.maximum(padded[index, grades] - padded[index, grades + 1], 1e-9)
         by_score = (slope[index, grades] - slope[index, grades + 1]) / chance * balance
-        step = np.bincount(column, by_score[owner], len(used)) - shrink * local / len(used) ** 0.5
+        step = np.bincount(column, by_score[owner], len(used)) - shrink * local
         seen += step ** 2
         local += rate * step / np.sqrt(seen)
         edges = np.where(target, -slope[:, 1:-1], 0)
