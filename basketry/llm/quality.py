@@ -28,9 +28,11 @@ TRAINING_DOCUMENTS = 6000
 # of them, and their mean grade is this many standard errors below the overall mean. Only
 # signs of defects count: common words would otherwise make up for them in long texts.
 MIN_DOCUMENTS = 5
-MIN_SHARE = 0.015
+MIN_SHARE = 0.01
 MIN_DEVIATION = 5.0
 KEEP_PROBABILITY = 0.5
+HABITS = ("\trepeat", "\tupper", "\tsigns", "\ttail")
+HABIT_LEVELS = ("0.02", "0.1", "0.3", "0.6")
 _WORD = re.compile(r"\S+")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -130,20 +132,28 @@ def features(text: str) -> list[int]:
     habits = Counter()
     previous = ""
     for word in words:
-        habits["repeat"] += word == previous
-        habits["upper"] += len(word) > 2 and word.isupper()
-        habits["signs"] += not word[0].isalnum()
-        habits["tail"] += len(word) > 2 and not word[-1].isalnum() and word[-1] == word[-2]
+        habits["\trepeat"] += word == previous
+        habits["\tupper"] += len(word) > 2 and word.isupper()
+        habits["\tsigns"] += not word[0].isalnum()
+        habits["\ttail"] += len(word) > 2 and not word[-1].isalnum() and word[-1] == word[-2]
         previous = word
-    levels = [f"\t{habit}{level}" for habit, count in habits.items()
-              for level in (0.02, 0.1, 0.3, 0.6) if count >= level * len(words)]
-    return sorted({zlib.crc32(f.encode()) % SLOTS for f in (*known, *levels)})
+    levels = {_slot(habit + level) for habit, count in habits.items()
+              for level in HABIT_LEVELS if count >= float(level) * len(words)}
+    return sorted(levels.union(map(_slot, known)))
+
+
+def _slot(feature: str) -> int:
+    return zlib.crc32(feature.encode()) % SLOTS
 
 
 def _score(text: str, weights: np.ndarray) -> float:
     return float(weights[features(text)].sum())
 
 
+# The few habits always carry a weight.
+HABIT_SLOTS = [_slot(habit + level) for habit in HABITS for level in HABIT_LEVELS]
+
+
 def train_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 1000,
                  rate: float = 0.5, shrink: float = 1e-5) -> GradeModel:
     """Maximum likelihood by gradient steps with per-weight step sizes and shrinkage."""
@@ -156,6 +166,7 @@ def train_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 1000,
     deviation = np.bincount(slots, (grades - grades.mean())[owner], SLOTS) / (
         np.sqrt(np.maximum(times, 1)) * max(grades.std(), 1e-9))
     telling = (times >= max(MIN_DOCUMENTS, MIN_SHARE * len(rows))) & (deviation <= -MIN_DEVIATION)
+    telling[HABIT_SLOTS] = True
     keep = telling[slots]
     used, column = np.unique(slots[keep], return_inverse=True)
     owner = owner[keep]
