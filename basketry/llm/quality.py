@@ -23,14 +23,16 @@ from basketry.llm.tables import numbered, pick, place, texts
 GRADES = 3
 SLOTS = 1 << 18
 # The model is fitted on at most this many rated documents, chosen by a hash of their id.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 12_000
 # A feature carries a weight if it occurs in this many training documents and this share
 # of them, and their mean grade is this many standard errors below the overall mean. Only
 # signs of defects count: common words would otherwise make up for them in long texts.
 MIN_DOCUMENTS = 5
-MIN_SHARE = 0.01
-MIN_DEVIATION = 5.0
+MIN_SHARE = 0.002
+MIN_DEVIATION = 6.0
 KEEP_PROBABILITY = 0.5
+# Words in no more documents than this are rare enough to tell copies.
+RARE_DOCUMENTS = 8
 HABITS = ("\trepeat", "\tupper", "\tsigns", "\ttail")
 HABIT_LEVELS = ("0.02", "0.1", "0.3", "0.6")
 _WORD = re.compile(r"\S+")
@@ -88,8 +90,8 @@ def kept_documents(documents: DataFrame, model: GradeModel) -> DataFrame:
 def fit_grades(documents: DataFrame, labels: DataFrame) -> GradeModel:
     """Fit on a bounded sample of the documents that ``labels`` (doc_id, quality, toxic) rates.
 
-    Rows without both labels or without text are left out; equal
-    documents with equal ratings count once. Without any rated document every text gets the top grade.
+    Rows without both labels or without text are left out; near
+    copies with equal ratings count once. Without any rated document every text gets the top grade.
     """
     rated = pick(labels, "doc_id", "quality", "toxic").where(
         "quality is not null and toxic is not null")
@@ -104,11 +106,28 @@ def fit_grades(documents: DataFrame, labels: DataFrame) -> GradeModel:
     # Features, not texts, reach the driver.
     sample = rows.mapInArrow(_feature_rows, f"doc_id {id_type}, grade int, slots array<int>") \
         .orderBy("doc_id", "grade").toArrow()
-    # Copies of a document would make its chance words look telling.
-    distinct = dict.fromkeys(zip(map(tuple, sample.column("slots").to_pylist()),
-                                 sample.column("grade").to_pylist()))
-    return train_grades([np.array(slots, np.int64) for slots, _ in distinct],
-                        np.array([grade for _, grade in distinct], np.int64))
+    slots = sample.column("slots").combine_chunks()
+    return train_grades(np.split(slots.values.to_numpy(), slots.offsets.to_numpy()[1:-1]),
+                        sample.column("grade").to_numpy()) if len(slots) else train_grades([], None)
+
+
+def without_copies(rows: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
+    """Positions of documents that are no near copies of an earlier one with the same grade.
+
+    Copies would make their chance words look telling. Documents that agree on
+    the lowest-ranked of their rare words, in two of a few rankings, are copies.
+    """
+    times = np.bincount(np.concatenate(rows), minlength=SLOTS)
+    rare = times <= max(RARE_DOCUMENTS, 0.005 * len(rows))
+    ranks = np.random.default_rng(1).permuted(np.tile(np.arange(SLOTS), (6, 1)), axis=1)
+    seen, kept = set(), []
+    for place, (row, grade) in enumerate(zip(rows, grades.tolist())):
+        own = row[rare[row]]
+        marks = {(i, grade, int(rank[own].min())) for i, rank in enumerate(ranks)} if len(own) else set()
+        if len(marks & seen) < 2:
+            kept.append(place)
+        seen |= marks
+    return np.array(kept, np.int64)
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,6 +179,8 @@ def train_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 1000,
     weights, thresholds = np.zeros(SLOTS), np.full(GRADES - 1, -3.0)
     if not rows:
         return GradeModel(weights, thresholds)
+    single = without_copies(rows, grades)
+    rows, grades = [rows[i] for i in single], grades[single]
     slots = np.concatenate(rows).astype(np.int64)
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     times = np.bincount(slots, minlength=SLOTS)
