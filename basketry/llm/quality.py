@@ -29,7 +29,7 @@ TRAINING_DOCUMENTS = 12_000
 # signs of defects count: common words would otherwise make up for them in long texts.
 MIN_DOCUMENTS = 5
 MIN_SHARE = 0.002
-MIN_DEVIATION = 6.0
+MIN_DEVIATION = 8.0
 KEEP_PROBABILITY = 0.5
 # Words in no more documents than this are rare enough to tell copies.
 RARE_DOCUMENTS = 8
