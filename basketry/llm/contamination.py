@@ -21,9 +21,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from basketry.llm.tables import numbered, pick, place, stored, texts
+from basketry.llm.tables import numbered, pick, place, texts
 
 PASSAGE_WORDS = 128
 RUN_WORDS = 5
@@ -93,15 +92,11 @@ class ItemIndex:
     def search(self, words: np.ndarray) -> np.ndarray:
         """Items whose score for a passage with these word numbers reaches MIN_SCORE."""
         words = np.unique(words)
-        if self.word_bests[words].sum() < MIN_SCORE:
-            return np.zeros(0, np.int64)
         open_blocks = self.block_bests[:, words].sum(axis=1) >= MIN_SCORE - 1e-4
         if not open_blocks.any():
             return np.zeros(0, np.int64)
-        scores = np.zeros(len(self.items))
-        for word in words.tolist():
-            item, share = self.postings[word]
-            scores[item] += share
+        items, shares = zip(*[self.postings[word] for word in words.tolist()])
+        scores = np.bincount(np.concatenate(items), np.concatenate(shares), len(self.items))
         return np.flatnonzero((scores >= MIN_SCORE) & np.repeat(
             open_blocks, BLOCK_ITEMS)[:len(scores)])
 
@@ -178,13 +173,9 @@ def matches(text: str, index: ItemIndex) -> Iterator[tuple[int, float, float, fl
     numbers = np.array([lookup(w, -1) for w in words], np.int64)
     longest = len(index.items[-1][1])
     size = max(PASSAGE_WORDS, 2 * longest)
-    # Upper bound of every passage's score: no passage below the threshold is looked at again.
-    bests = np.r_[0, np.cumsum(np.where(numbers >= 0, index.word_bests[numbers], 0), dtype=float)]
     seen: dict[int, tuple[float, float, float]] = {}
-    for start in range(0, max(1, len(words) - size // 2), size // 2):
+    for start in _promising(numbers, size, index.word_bests):
         stop = min(start + size, len(words))
-        if bests[stop] - bests[start] < MIN_SCORE - 1e-4:
-            continue
         part = numbers[start:stop]
         hits = index.search(part[part >= 0])
         if not len(hits):
@@ -201,6 +192,17 @@ def matches(text: str, index: ItemIndex) -> Iterator[tuple[int, float, float, fl
         yield (item, *found)
 
 
+def _promising(numbers: np.ndarray, size: int, word_bests: np.ndarray) -> list[int]:
+    """Starts of the passages whose distinct words could reach MIN_SCORE together."""
+    starts = np.arange(0, max(1, len(numbers) - size // 2), size // 2)
+    padded = np.full(starts[-1] + size, -1)
+    padded[:len(numbers)] = numbers[:len(padded)]
+    passages = np.sort(np.lib.stride_tricks.sliding_window_view(padded, size)[starts], axis=1)
+    passages[:, 1:][passages[:, 1:] == passages[:, :-1]] = -1
+    bests = np.r_[word_bests, 0][passages].sum(axis=1)
+    return starts[bests >= MIN_SCORE - 1e-4].tolist()
+
+
 def _overlap(runs: set, passage: list[str], by_width: dict[int, set]) -> float:
     """Share of the runs that occur in the passage; short items have shorter runs."""
     width = len(next(iter(runs)))
