@@ -12,6 +12,7 @@ from basketry.operators.common import OrderData
 from basketry.operators.graph import connected_components
 from basketry.operators.products import basket_counts, pair_counts
 
+
 def product_bundle_groups(d: OrderData, min_support: int = 20) -> DataFrame:
     """product_id, group_id (smallest id in its component), group_size."""
     edges = pair_counts(basket_counts(d)).where(F.col("times") >= F.lit(min_support)) \

@@ -66,7 +66,9 @@ def gap_flags(d: OrderData, risk_days: int = 30) -> DataFrame:
         F.min("order_ts").alias("first"), F.max("order_ts").alias("last"),
         F.count("order_ts").alias("timed"))
     span = micros_between(F.col("first"), F.col("last"))
-    threshold = F.lit(risk_days * DAY_MICROS) * (F.col("timed") - 1)
+    # Decimals: a bulk buyer's number of orders times the limit exceeds a long.
+    threshold = (F.lit(risk_days * DAY_MICROS).cast("decimal(19,0)")
+                 * (F.col("timed") - 1).cast("decimal(18,0)"))
     at_risk = (F.col("timed") >= 2) & (span > threshold)
     return stats.select("customer_id",
                         F.when(at_risk, "At Risk").otherwise("Active").alias("status_flag"))

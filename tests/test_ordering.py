@@ -59,3 +59,14 @@ def test_previous_time_equals_lag_with_hot_key(spark):
     expected = df.select("order_id", F.lag("ts").over(w).alias("e"))
     joined = got.join(expected, "order_id").collect()
     assert len(joined) == 3000 and all(r.prev == r.e for r in joined)
+
+
+def test_bulk_buyer_with_millions_of_orders_gets_a_flag(spark):
+    from basketry.operators.common import OrderData
+    from basketry.operators.customers import gap_flags
+
+    orders = spark.range(4_000_000).selectExpr(
+        "concat('ORD_', id) as order_id", "'cust_1' as customer_id",
+        "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id % 60) as order_ts",
+        "'PLACED' as status", "'EAST' as region_code")
+    assert [r.status_flag for r in gap_flags(OrderData(orders, None, None, None)).collect()] == ["Active"]
