@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ MIN_OVERLAP = 0.8
 MIN_SCORE = 0.5
 # Part of an item's words that counts as its answer.
 ANSWER_SHARE = 0.25
-BLOCK_ITEMS = 32
+BLOCK_ITEMS = 8
+# Passages of one document that are scored together.
+PASSAGES_AT_ONCE = 16
 # Items indexed at a time; a larger benchmark is handled in several passes over the documents.
 ITEMS_PER_PASS = 50_000
 _K1, _B = 1.2, 0.75
@@ -52,53 +55,70 @@ class ItemIndex:
         return {w: i for i, w in enumerate(dict.fromkeys(w for _, ws in self.items for w in ws))}
 
     @cached_property
-    def postings(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per word: items that hold it, and its share of each item's own BM25 score."""
+    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(starts, items, shares): a word's items, and its share of each item's own BM25 score.
+
+        The entries of word w stand from starts[w] to starts[w + 1].
+        """
         count = len(self.items)
         lengths = np.array([len(ws) for _, ws in self.items], float)
-        average = lengths.mean() if count else 1.0
-        holders: list[list[tuple[int, int]]] = [[] for _ in self.words]
-        for item, (_, words) in enumerate(self.items):
-            for word, times in Counter(words).items():
-                holders[self.words[word]].append((item, times))
-        own, rows = np.zeros(count), []
-        for found in holders:
-            item, times = np.array(found, float).T
-            item = item.astype(np.int64)
-            rarity = np.log(1 + (count - len(item) + 0.5) / (len(item) + 0.5))
-            score = rarity * times * (_K1 + 1) / (
-                times + _K1 * (1 - _B + _B * lengths[item] / average))
-            np.add.at(own, item, score)
-            rows.append((item, score))
-        return [(item, score / own[item]) for item, score in rows]
+        entries = sorted((self.words[word], item, times) for item, (_, words) in
+                         enumerate(self.items) for word, times in Counter(words).items())
+        word, item, times = np.array(entries, np.int64).reshape(-1, 3).T
+        holders = np.bincount(word, minlength=len(self.words))
+        rarity = np.log(1 + (count - holders + 0.5) / (holders + 0.5))[word]
+        score = rarity * times * (_K1 + 1) / (
+            times + _K1 * (1 - _B + _B * lengths[item] / lengths.mean()))
+        own = np.bincount(item, score, count)
+        return np.r_[0, np.cumsum(holders)], item, score / own[item]
 
     @cached_property
     def block_bests(self) -> np.ndarray:
-        """(blocks, words): the highest share a word gives any item of the block."""
-        best = np.zeros((-(-len(self.items) // BLOCK_ITEMS), len(self.words)), np.float32)
-        for word, (item, share) in enumerate(self.postings):
-            np.maximum.at(best[:, word], item // BLOCK_ITEMS, share.astype(np.float32))
+        """(words + 1, blocks): the highest share a word gives any item of the block.
+
+        The last row is zero and stands for words that no item holds (number -1).
+        """
+        starts, item, share = self.postings
+        best = np.zeros((len(self.words) + 1, -(-len(self.items) // BLOCK_ITEMS)), np.float32)
+        word = np.repeat(np.arange(len(self.words)), np.diff(starts))
+        np.maximum.at(best, (word, item // BLOCK_ITEMS), share.astype(np.float32))
         return best
 
     @cached_property
     def word_bests(self) -> np.ndarray:
-        return self.block_bests.max(axis=0) if len(self.items) else np.zeros(0, np.float32)
+        return self.block_bests.max(axis=1)
 
     @cached_property
     def runs(self) -> list[tuple[set, set]]:
         """Per item: the word runs of its question and of its answer."""
         return [_question_and_answer(words) for _, words in self.items]
 
-    def search(self, words: np.ndarray) -> np.ndarray:
-        """Items whose score for a passage with these word numbers reaches MIN_SCORE."""
-        words = np.unique(words)
-        open_blocks = self.block_bests[:, words].sum(axis=1) >= MIN_SCORE - 1e-4
-        if not open_blocks.any():
-            return np.zeros(0, np.int64)
-        items, shares = zip(*[self.postings[word] for word in words.tolist()])
-        scores = np.bincount(np.concatenate(items), np.concatenate(shares), len(self.items))
-        return np.flatnonzero((scores >= MIN_SCORE) & np.repeat(
-            open_blocks, BLOCK_ITEMS)[:len(scores)])
+    def search(self, passages: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """(row, item, score) of every item whose score for a passage reaches MIN_SCORE.
+
+        Each row holds the distinct word numbers of one passage, filled up with -1.
+        """
+        rows = np.flatnonzero(self.word_bests[passages].sum(axis=1) >= MIN_SCORE - 1e-4)
+        for first in range(0, len(rows), PASSAGES_AT_ONCE):
+            part = rows[first:first + PASSAGES_AT_ONCE]
+            open_blocks = self.block_bests[passages[part]].sum(axis=1) >= MIN_SCORE - 1e-4
+            opened = open_blocks.any(axis=1)
+            if opened.any():
+                yield from self._scored(passages, part[opened], open_blocks[opened])
+
+    def _scored(self, passages: np.ndarray, rows: np.ndarray,
+                open_blocks: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        starts, items, shares = self.postings
+        row, column = np.nonzero(passages[rows] >= 0)
+        word = passages[rows[row], column]
+        sizes = starts[word + 1] - starts[word]
+        entry = np.arange(sizes.sum()) + np.repeat(starts[word] - np.cumsum(sizes) + sizes, sizes)
+        count = len(self.items)
+        scores = np.bincount(np.repeat(row, sizes) * count + items[entry], shares[entry],
+                             len(rows) * count).reshape(len(rows), count)
+        scores[~np.repeat(open_blocks, BLOCK_ITEMS, axis=1)[:, :count]] = 0
+        for row, item in np.argwhere(scores >= MIN_SCORE).tolist():
+            yield int(rows[row]), item, float(scores[row, item])
 
 
 def _runs(words: list[str]) -> set:
@@ -169,38 +189,28 @@ def matches(text: str, index: ItemIndex) -> Iterator[tuple[int, float, float, fl
     so an item always lies inside one passage.
     """
     words = item_words(text)
-    lookup = index.words.get
-    numbers = np.array([lookup(w, -1) for w in words], np.int64)
-    longest = len(index.items[-1][1])
-    size = max(PASSAGE_WORDS, 2 * longest)
+    numbers = np.fromiter(map(index.words.get, words, repeat(-1)), np.int64, len(words))
+    size = max(PASSAGE_WORDS, 2 * len(index.items[-1][1]))
     seen: dict[int, tuple[float, float, float]] = {}
-    for start in _promising(numbers, size, index.word_bests):
-        stop = min(start + size, len(words))
-        part = numbers[start:stop]
-        hits = index.search(part[part >= 0])
-        if not len(hits):
-            continue
-        passage = words[start:stop]
-        by_width = {RUN_WORDS: _runs(passage)}
-        for item in hits.tolist():
-            overlaps = [_overlap(runs, passage, by_width) for runs in index.runs[item]]
-            if min(overlaps) >= MIN_OVERLAP:
-                score = sum(float(s[i == item][0]) for w in set(part[part >= 0].tolist())
-                            for i, s in (index.postings[w],) if (i == item).any())
-                seen[item] = max(seen.get(item, (0.0, 0.0, 0.0)), (score, *overlaps))
+    runs: dict[int, dict[int, set]] = {}
+    for row, item, score in index.search(_passages(numbers, size)):
+        start = row * (size // 2)
+        passage = words[start:start + size]
+        overlaps = [_overlap(own, passage, runs.setdefault(row, {})) for own in index.runs[item]]
+        if min(overlaps) >= MIN_OVERLAP:
+            seen[item] = max(seen.get(item, (0.0, 0.0, 0.0)), (score, *overlaps))
     for item, found in seen.items():
         yield (item, *found)
 
 
-def _promising(numbers: np.ndarray, size: int, word_bests: np.ndarray) -> list[int]:
-    """Starts of the passages whose distinct words could reach MIN_SCORE together."""
+def _passages(numbers: np.ndarray, size: int) -> np.ndarray:
+    """One row per passage: its distinct word numbers, filled up with -1."""
     starts = np.arange(0, max(1, len(numbers) - size // 2), size // 2)
     padded = np.full(starts[-1] + size, -1)
     padded[:len(numbers)] = numbers[:len(padded)]
     passages = np.sort(np.lib.stride_tricks.sliding_window_view(padded, size)[starts], axis=1)
     passages[:, 1:][passages[:, 1:] == passages[:, :-1]] = -1
-    bests = np.r_[word_bests, 0][passages].sum(axis=1)
-    return starts[bests >= MIN_SCORE - 1e-4].tolist()
+    return passages
 
 
 def _overlap(runs: set, passage: list[str], by_width: dict[int, set]) -> float:
