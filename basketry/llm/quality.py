@@ -1,7 +1,7 @@
 """Quality grades from an ordinal (cumulative-link) regression on rated documents.
 
-The ratings are 0 for abusive, 1 for poor and 2 for sound text. One weight per hashed text feature is shared by all grades; ordered
-thresholds cut the resulting score into grades. That yields an expected grade
+The ratings are 0 for abusive, 1 for poor and 2 for sound text. One weight per
+hashed text feature is shared by all grades; ordered thresholds cut the resulting score into grades. That yields an expected grade
 for ranking and the probability of the top grade for selection.
 """
 
@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ MIN_DEVIATION = 8.0
 KEEP_PROBABILITY = 0.5
 # Words in no more documents than this are rare enough to tell copies.
 RARE_DOCUMENTS = 8
+# Words whose slots a task keeps at hand.
+REMEMBERED_WORDS = 200_000
 HABITS = ("\trepeat", "\tupper", "\tsigns", "\ttail")
 HABIT_LEVELS = ("0.02", "0.1", "0.3", "0.6")
 _WORD = re.compile(r"\S+")
@@ -147,20 +150,18 @@ def features(text: str) -> list[int]:
     words = _WORD.findall(text)
     if not words:
         return []
-    known = {w.lower() for w in _LETTERS.findall(text)}
-    habits = Counter()
-    previous = ""
-    for word in words:
-        habits["\trepeat"] += word == previous
-        habits["\tupper"] += len(word) > 2 and word.isupper()
-        habits["\tsigns"] += not word[0].isalnum()
-        habits["\ttail"] += len(word) > 2 and not word[-1].isalnum() and word[-1] == word[-2]
-        previous = word
+    habits = {
+        "\trepeat": sum(map(eq, words, words[1:])),
+        "\tupper": sum(len(w) > 2 for w in words if w.isupper()),
+        "\tsigns": sum(not w[0].isalnum() for w in words),
+        "\ttail": sum(len(w) > 2 and not w[-1].isalnum() for w in words if w[-1] == w[-2:-1]),
+    }
     levels = {_slot(habit + level) for habit, count in habits.items()
               for level in HABIT_LEVELS if count >= float(level) * len(words)}
-    return sorted(levels.union(map(_slot, known)))
+    return sorted(levels.union(map(_slot, set(_LETTERS.findall(text.lower())))))
 
 
+@lru_cache(REMEMBERED_WORDS)
 def _slot(feature: str) -> int:
     return zlib.crc32(feature.encode()) % SLOTS
 
