@@ -6,8 +6,8 @@ Two layouts are accepted, tried in order:
 - ``dmy``: ``d-M-yyyy``, read as midnight of that day
 
 Anything else, including impossible calendar dates, gives null. The text is
-matched with a strict pattern first and the timestamp is then assembled from
-its parts, so no parser leniency and no time zone can change the result.
+matched with a strict pattern before it is cast to a timestamp without zone, so
+no parser leniency and no time zone can change the result.
 """
 
 from __future__ import annotations
@@ -22,24 +22,13 @@ FORMAT_YMD_HMS = "ymd_hms"
 FORMAT_DMY = "dmy"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
-
-
 def _ymd_hms(text: Column) -> Column:
-    p = YMD_HMS_PATTERN
-    second = _part(text, p, 6)
-    ts = F.try_make_timestamp_ntz(_part(text, p, 1), _part(text, p, 2), _part(text, p, 3),
-                                  _part(text, p, 4), _part(text, p, 5), second)
-    return F.when(text.rlike(p) & (second < 60), ts)
+    return F.when(text.rlike(YMD_HMS_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def _dmy(text: Column) -> Column:
-    p = DMY_PATTERN
-    zero = F.lit(0)
-    ts = F.try_make_timestamp_ntz(_part(text, p, 3), _part(text, p, 2), _part(text, p, 1),
-                                  zero, zero, zero)
-    return F.when(text.rlike(p), ts)
+    year_first = F.regexp_replace(text, DMY_PATTERN, "$3-$2-$1")
+    return F.when(text.rlike(DMY_PATTERN), year_first.try_cast("timestamp_ntz"))
 
 
 def order_timestamp(text: Column | None = None) -> Column:

@@ -7,13 +7,12 @@ sketches instead of shuffling the raw values.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import purchased_units
 from basketry.operators.common import OrderData, known_order_lines
+from basketry.operators.copies import numbered_copies, uniform
 from basketry.operators.customers import customer_revenue
 from basketry.operators.products import basket_counts, pair_counts
 from basketry.schemas import LINE_COLUMNS
@@ -22,7 +21,6 @@ from basketry.schemas import LINE_COLUMNS
 # holds with a wide margin.
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
-COPY_CHUNK = 4096
 
 
 def approx_monthly_active_customers(d: OrderData) -> DataFrame:
@@ -84,43 +82,12 @@ def approx_frequent_pairs(d: OrderData, support: int = 20) -> DataFrame:
             .select("product_a", "product_b", F.col("times").cast("double").alias("times_bought_together")))
 
 
-def _uniform(seed: int, *parts: Column) -> Column:
-    """A uniform [0, 1) draw from a hash of the seed and the given values."""
-    h = F.xxhash64(F.lit(seed), *parts)
-    return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
-
-
 def sampled_line_audit(order_lines: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Keep each line row independently with chance ``fraction``.
 
-    Draws come from a hash of (seed, row content, copy number), so the sample
-    does not depend on partitioning or file layout. Identical rows are counted
-    first; a group of many copies draws how many of them to keep (exact
-    per-copy draws up to 64 copies, a normal approximation of the binomial
-    above), so no group is expanded beyond what is kept.
+    Draws come from a hash of (seed, row content, copy number), so every copy of
+    a repeated row has its own draw and the sample does not depend on
+    partitioning or file layout.
     """
-    cols = [F.col(c) for c in LINE_COLUMNS]
-    groups = order_lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-    per_copy = F.aggregate(
-        F.sequence(F.lit(1), n), F.lit(0),
-        lambda acc, i: acc + F.when(_uniform(seed, i, *cols) < F.lit(fraction), 1).otherwise(0))
-    u1 = F.greatest(_uniform(seed + 1, *cols), F.lit(1e-12))
-    u2 = _uniform(seed + 2, *cols)
-    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    mean = n * F.lit(fraction)
-    approx = F.round(mean + z * F.sqrt(mean * F.lit(1 - fraction)))
-    large = F.least(F.greatest(approx, F.lit(0)), n.cast("double")).cast("int")
-    keep = F.when(n <= 64, per_copy).otherwise(large)
-    kept = groups.withColumn("_k", keep).where(F.col("_k") > 0)
-    # Copies are emitted in chunks of at most COPY_CHUNK, and the chunks are
-    # spread over tasks, so even a group holding a large share of all rows
-    # never builds one huge array or sits in one task.
-    k = F.col("_k")
-    chunks = kept.select(*LINE_COLUMNS, k, F.explode(
-        F.sequence(F.lit(0), F.floor((k - 1) / F.lit(COPY_CHUNK)).cast("int"))).alias("_c"))
-    spread = chunks.repartition(F.col("_c"), *[F.col(c) for c in LINE_COLUMNS])
-    sizes = F.least(F.lit(COPY_CHUNK), k - F.col("_c") * F.lit(COPY_CHUNK))
-    return (spread.select(*LINE_COLUMNS, F.explode(F.array_repeat(F.lit(1), sizes)).alias("_copy"))
-            .drop("_copy"))
-
+    rows = numbered_copies(order_lines.select(*LINE_COLUMNS))
+    return rows.where(uniform(seed, *map(F.col, rows.columns)) < fraction).drop("_copy")

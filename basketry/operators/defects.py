@@ -1,9 +1,10 @@
 """Add the project's five data defects to clean tables, to test a cleaning job.
 
-Every choice is a hash of (seed, defect, row content), so the same seed gives
-the same defects whatever the partitioning. The email defect hits exactly
-floor(2% x rows) accounts: the rows with the smallest hashes, found with the
-distributed ranking of ``operators.ranking``.
+Every choice is a hash of (seed, defect, row content, copy number), so the same
+seed gives the same defects whatever the partitioning, and repeated rows are
+chosen one by one. The email defect hits exactly floor(2% x rows) accounts that
+have an ``@``: those with the largest hashes, found with the distributed ranking
+of ``operators.ranking``.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import order_timestamp
+from basketry.operators.copies import numbered_copies, uniform
 from basketry.operators.ranking import global_position
 
+# Exact share of account rows.
+EMAIL_PERCENT = 2
 RATES = {
-    "email_no_at": 0.02,       # exact share of account rows
     "name_padded": 0.10,       # chance per product row
     "customer_missing": 0.05,  # chance per order row
     "date_day_first": 0.05,    # chance per order row whose date parses
@@ -25,8 +28,7 @@ MISSING_ORDER = "ORD_MISSING"
 
 
 def _draw(seed: int, defect: str, df: DataFrame) -> Column:
-    h = F.xxhash64(F.lit(seed), F.lit(defect), *[F.col(c) for c in df.columns])
-    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    return uniform(seed, F.lit(defect), *map(F.col, df.columns))
 
 
 def inject_defects(tables: dict[str, DataFrame], seed: int = 0
@@ -36,22 +38,22 @@ def inject_defects(tables: dict[str, DataFrame], seed: int = 0
     Returns the tables (each with a boolean column per defect it carries,
     named after the defect) and, per defect, its table and flag column.
     """
-    accounts, products = tables["accounts"], tables["products"]
-    orders, lines = tables["shop_orders"], tables["order_lines"]
+    accounts, products, orders, lines = (
+        numbered_copies(tables[n]) for n in ("accounts", "products", "shop_orders", "order_lines"))
 
-    scored = accounts.withColumn("_h", _draw(seed, "email_no_at", accounts))
+    # Emails without an @ have no hash and come last.
+    scored = accounts.withColumn(
+        "_h", F.when(F.col("email").contains("@"), _draw(seed, "email_no_at", accounts)))
     ranked, n = global_position(scored, "_h", accounts.columns)
-    # global_position orders descending; the k smallest hashes are the last k.
-    k = int(n * RATES["email_no_at"])
-    hit = F.col("position") > F.lit(n - k)
+    hit = (F.col("position") <= n * EMAIL_PERCENT // 100) & F.col("_h").isNotNull()
     accounts_out = ranked.select(
         *[F.when(hit, F.regexp_replace("email", "@", "")).otherwise(F.col("email")).alias(c)
-          if c == "email" else F.col(c) for c in accounts.columns], hit.alias("email_no_at"))
+          if c == "email" else F.col(c) for c in tables["accounts"].columns], hit.alias("email_no_at"))
 
     pad = _draw(seed, "name_padded", products) < F.lit(RATES["name_padded"])
     products_out = products.select(
         *[F.when(pad, F.concat(F.lit("  "), "product_name", F.lit("  "))).otherwise(F.col(c)).alias(c)
-          if c == "product_name" else F.col(c) for c in products.columns], pad.alias("name_padded"))
+          if c == "product_name" else F.col(c) for c in tables["products"].columns], pad.alias("name_padded"))
 
     ts = order_timestamp(F.col("order_date"))
     lose = _draw(seed, "customer_missing", orders) < F.lit(RATES["customer_missing"])
@@ -59,13 +61,13 @@ def inject_defects(tables: dict[str, DataFrame], seed: int = 0
     orders_out = orders.select(*[
         F.when(lose, F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) if c == "customer_id"
         else F.when(flip, F.date_format(ts, "dd-MM-yyyy")).otherwise(F.col(c)).alias(c)
-        if c == "order_date" else F.col(c) for c in orders.columns],
+        if c == "order_date" else F.col(c) for c in tables["shop_orders"].columns],
         lose.alias("customer_missing"), flip.alias("date_day_first"))
 
     dangle = _draw(seed, "order_missing", lines) < F.lit(RATES["order_missing"])
     lines_out = lines.select(
         *[F.when(dangle, F.lit(MISSING_ORDER)).otherwise(F.col(c)).alias(c)
-          if c == "order_id" else F.col(c) for c in lines.columns], dangle.alias("order_missing"))
+          if c == "order_id" else F.col(c) for c in tables["order_lines"].columns], dangle.alias("order_missing"))
 
     out = {"accounts": accounts_out, "products": products_out,
            "shop_orders": orders_out, "order_lines": lines_out}

@@ -23,7 +23,7 @@ from basketry.sources import csv_io
 from basketry.sources.batch_log import (commit_snapshot, committed_batches, read_snapshot,
                                         write_batch)
 from basketry.session import checkpoint_root
-from basketry.sources.raw import read_raw_tables, read_table
+from basketry.sources.raw import read_raw_tables, read_table, table_path
 
 ISSUE_REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -143,8 +143,26 @@ def warehouse_load(spark: SparkSession, sources: dict[str, str], warehouse_root:
     return spark.createDataFrame(report, "table_name string, status string, rows bigint, error string")
 
 
-def _run_key(raw_folder: str) -> str:
-    return hashlib.sha1(raw_folder.encode()).hexdigest()[:16]
+def input_key(spark: SparkSession, raw_folder: str, as_of: str = audits.DEFAULT_AS_OF) -> str:
+    """A key of the raw tables' files (names, sizes, times) and ``as_of``; no content is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(raw_folder, name) for name in RAW_SCHEMAS])
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)").alias("h")))
+    total = files.agg(F.count("h"), F.sum("h")).first()
+    return hashlib.sha1(repr((*map(str, total), as_of)).encode()).hexdigest()[:16]
+
+
+def run_name(done: set[str], key: str) -> str:
+    """The run that a refresh with this key continues: numbered by the runs finished before it.
+
+    The last finished run is named again if its inputs are the same and no other
+    run has started since; all its steps are then done.
+    """
+    finished = sorted(step for step in done if step.endswith("-done"))
+    number = f"{len(finished):06d}-"
+    if finished and finished[-1].split("-")[1] == key and not any(s.startswith(number) for s in done):
+        return finished[-1].removesuffix("-done")
+    return number + key
 
 
 def warehouse_refresh(spark: SparkSession, raw_folder: str, warehouse_root: str,
@@ -152,13 +170,14 @@ def warehouse_refresh(spark: SparkSession, raw_folder: str, warehouse_root: str,
     """Ingest, clean and load, resumable after a stop.
 
     Each finished step is recorded in ``<warehouse>/_steps`` under the run key
-    (by default derived from the raw folder). A restart with the same inputs
+    (by default derived from the raw files and ``as_of``, so new data starts a
+    new run; a key of your own has no hyphen). A restart with the same inputs
     skips recorded steps and redoes the interrupted one; committed snapshots
     mean no table is ever half-written or loaded twice. Schema validation runs
     before any write, so a bad input leaves the warehouse untouched.
     """
-    key = run_key or _run_key(raw_folder)
     steps = f"{warehouse_root}/_steps"
+    key = run_name(set(committed_batches(spark, steps)), run_key or input_key(spark, raw_folder, as_of))
     stage = f"{warehouse_root}/_staging/{key}"
     marker = spark.range(1).select(F.lit(key).alias("run"))
 
@@ -175,6 +194,7 @@ def warehouse_refresh(spark: SparkSession, raw_folder: str, warehouse_root: str,
         if result["status"] != "loaded":
             raise RuntimeError(f"loading {name} failed: {result['error']}")
         write_batch(marker, steps, step)
+    write_batch(marker, steps, f"{key}-done")
     counts = [(name, read_snapshot(spark, f"{warehouse_root}/{name}", CLEANED_OUTPUTS[name]).count())
               for name in targets]
     return _count_rows(spark, counts)

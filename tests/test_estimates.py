@@ -102,3 +102,13 @@ def test_sample_of_a_hot_group_of_copies(spark):
     n = lines.count()
     got = approximate.sampled_line_audit(lines, 0.1, seed=5).count()
     assert abs(got - 0.1 * n) <= 4 * (n * 0.1 * 0.9) ** 0.5
+
+
+def test_copies_are_sampled_one_by_one(spark, small):
+    line = read_table(spark, small, "order_lines").limit(1).drop("quantity")
+    for groups, copies in ((20_000, 100), (1, 500_000)):
+        rows = (spark.range(groups * copies, numPartitions=8)
+                .select((F.col("id") % groups).cast("int").alias("quantity")).crossJoin(F.broadcast(line)))
+        expected = groups * copies * 0.01
+        kept = approximate.sampled_line_audit(rows).count()
+        assert abs(kept - expected) <= 4 * (expected * 0.99) ** 0.5

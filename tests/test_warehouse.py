@@ -92,7 +92,7 @@ def test_refresh_resumes_after_a_stop(spark, small, scratch):
     from basketry.sources.batch_log import committed_batches, write_batch
 
     wh = os.path.join(scratch, "wh")
-    key = warehouse._run_key(small)
+    key = warehouse.run_name(set(), warehouse.input_key(spark, small))
     stage = f"{wh}/_staging/{key}"
     # A run that stopped after cleaning and after loading one table.
     warehouse.clean_and_validate(spark, small, stage)
@@ -106,3 +106,31 @@ def test_refresh_resumes_after_a_stop(spark, small, scratch):
     # The finished steps were not redone: one committed version each.
     assert committed_batches(spark, f"{wh}/cleaned_orders") == ["000000000001"]
     assert committed_batches(spark, f"{stage}/cleaned_order_items") == ["000000000001"]
+
+
+def test_refresh_notices_new_rows_and_another_day(spark, small, scratch):
+    raw, wh = os.path.join(scratch, "raw"), os.path.join(scratch, "wh")
+    for name in warehouse.RAW_SCHEMAS:
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{raw}/{name}.parquet")
+
+    def refreshed(as_of="2026-01-01"):
+        return {r.table_name: r.row_count for r in
+                warehouse.warehouse_refresh(spark, raw, wh, as_of=as_of).collect()}
+
+    def future_orders():
+        issues = read_snapshot(spark, f"{wh}/issue_report", warehouse.ISSUE_REPORT_SCHEMA)
+        return issues.where("rule = 'future_order'").first().rows
+
+    before, future = refreshed(), future_orders()
+    accounts = spark.read.parquet(f"{small}/accounts.parquet")
+    accounts.write.mode("append").parquet(f"{raw}/accounts.parquet")
+    assert refreshed("2025-01-01")["cleaned_customers"] == 2 * before["cleaned_customers"]
+    assert future_orders() > future
+
+
+def test_refresh_continues_only_the_run_it_belongs_to():
+    assert warehouse.run_name(set(), "a") == "000000-a"
+    done = {"000000-a-clean", "000000-a-done"}
+    assert warehouse.run_name(done, "a") == "000000-a"
+    assert warehouse.run_name(done, "b") == "000001-b"
+    assert warehouse.run_name(done | {"000001-b-clean"}, "a") == "000001-a"
