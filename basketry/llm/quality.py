@@ -25,18 +25,17 @@ GRADES = 3
 SLOTS = 1 << 18
 # The model is fitted on at most this many rated documents, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 12_000
-# A feature carries a weight if it occurs in this many training documents and this share
-# of them, and their mean grade is this many standard errors below the overall mean. Only
-# signs of defects count: common words would otherwise make up for them in long texts.
-MIN_DOCUMENTS = 5
-MIN_SHARE = 0.002
-MIN_DEVIATION = 8.0
+# Weights are shrunk by one of these penalties: the one that predicts left-out training
+# documents best, so that as many words count as the ratings can support.
+PENALTIES = (1e-2, 3e-3, 1e-3, 3e-4, 1e-4)
+FOLDS = 4
 KEEP_PROBABILITY = 0.5
 # Words in no more documents than this are rare enough to tell copies.
 RARE_DOCUMENTS = 8
+# Share of common features from which two documents are copies.
+COPY_LIKENESS = 0.5
 # Words whose slots a task keeps at hand.
 REMEMBERED_WORDS = 200_000
-HABITS = ("\trepeat", "\tupper", "\tsigns", "\ttail")
 HABIT_LEVELS = ("0.02", "0.1", "0.3", "0.6")
 _WORD = re.compile(r"\S+")
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -117,22 +116,32 @@ def fit_grades(documents: DataFrame, labels: DataFrame) -> GradeModel:
 def without_copies(rows: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
     """Positions of documents that are no near copies of an earlier one with the same grade.
 
-    Copies would make their chance words look telling. Documents that agree on
-    the lowest-ranked of their rare words, in two of a few rankings, are copies.
+    Copies would make their chance words look telling. Documents that agree on the
+    lowest-ranked of their rare words, in one of a few rankings, are compared: copies share
+    most of their features, while texts with only some rare words in common both count.
     """
     times = np.bincount(np.concatenate(rows), minlength=SLOTS)
     rare = times <= max(RARE_DOCUMENTS, 0.005 * len(rows))
     ranks = np.random.default_rng(1).permuted(np.tile(np.arange(SLOTS), (6, 1)), axis=1)
-    seen, kept = set(), []
+    seen: dict[tuple[int, int, int], int] = {}
+    kept = []
     for place, (row, grade) in enumerate(zip(rows, grades.tolist())):
         own = row[rare[row]]
-        marks = {(i, grade, int(rank[own].min())) for i, rank in enumerate(ranks)} if len(own) else set()
-        if len(marks & seen) < 2:
-            kept.append(place)
-        seen |= marks
+        marks = [(i, grade, int(rank[own].min())) for i, rank in enumerate(ranks)] if len(own) else []
+        alike = {seen[mark] for mark in marks if mark in seen}
+        if any(_likeness(row, rows[other]) >= COPY_LIKENESS for other in alike):
+            continue
+        kept.append(place)
+        seen.update(dict.fromkeys(marks, place))
     return np.array(kept, np.int64)
 
 
+def _likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Features of both documents against those of either."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / (len(a) + len(b) - common)
+
+
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         slots = [features(str(t)) for t in batch.column(1)]
@@ -170,54 +179,64 @@ def _score(text: str, weights: np.ndarray) -> float:
     return float(weights[features(text)].sum())
 
 
-# The few habits always carry a weight.
-HABIT_SLOTS = [_slot(habit + level) for habit in HABITS for level in HABIT_LEVELS]
-
-
-def train_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 1000,
-                 rate: float = 0.5, shrink: float = 1e-5) -> GradeModel:
-    """Maximum likelihood by gradient steps with per-weight step sizes and shrinkage."""
-    weights, thresholds = np.zeros(SLOTS), np.full(GRADES - 1, -3.0)
+def train_grades(rows: list[np.ndarray], grades: np.ndarray) -> GradeModel:
+    """Fit with the penalty that gives left-out documents the highest likelihood."""
     if not rows:
-        return GradeModel(weights, thresholds)
+        return GradeModel(np.zeros(SLOTS), np.full(GRADES - 1, -3.0))
+    # Without copies, no left-out document has a twin among those learned from.
     single = without_copies(rows, grades)
     rows, grades = [rows[i] for i in single], grades[single]
+    fold = np.random.default_rng(2).permutation(len(rows)) % FOLDS
+    losses = np.zeros(len(PENALTIES))
+    for left_out in range(FOLDS if len(rows) >= FOLDS else 0):
+        learned, judged = np.flatnonzero(fold != left_out), np.flatnonzero(fold == left_out)
+        for i, penalty in enumerate(PENALTIES):
+            model = penalised_grades([rows[j] for j in learned], grades[learned], penalty)
+            scores = np.array([model.weights[rows[j]].sum() for j in judged])
+            losses[i] -= np.log(_chances(model.tails(scores), grades[judged])[1]).sum()
+    return penalised_grades(rows, grades, PENALTIES[int(losses.argmin())])
+
+
+def penalised_grades(rows: list[np.ndarray], grades: np.ndarray, penalty: float,
+                     rounds: int = 300, rate: float = 0.5) -> GradeModel:
+    """Maximum likelihood less ``penalty`` times the sum of the weights' sizes.
+
+    Gradient steps with per-weight step sizes. Weights are never positive: only signs of
+    defects count, as common words would otherwise make up for them in long texts.
+    """
     slots = np.concatenate(rows).astype(np.int64)
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    times = np.bincount(slots, minlength=SLOTS)
-    deviation = np.bincount(slots, (grades - grades.mean())[owner], SLOTS) / (
-        np.sqrt(np.maximum(times, 1)) * max(grades.std(), 1e-9))
-    telling = (times >= max(MIN_DOCUMENTS, MIN_SHARE * len(rows))) & (deviation <= -MIN_DEVIATION)
-    telling[HABIT_SLOTS] = True
-    keep = telling[slots]
+    below_average = np.bincount(slots, (grades - grades.mean())[owner], SLOTS) < 0
+    keep = below_average[slots]
     used, column = np.unique(slots[keep], return_inverse=True)
     owner = owner[keep]
     share = np.bincount(grades, minlength=GRADES) / len(grades)
     above = np.clip(1 - np.cumsum(share)[:-1], 0.01, 0.99)
-    thresholds = -np.log(above / (1 - above))
+    model = GradeModel(np.zeros(SLOTS), -np.log(above / (1 - above)))
     balance = 1 / len(rows)
     local, seen = np.zeros(len(used)), np.zeros(len(used)) + 1e-8
     edge_seen = np.zeros(GRADES - 1) + 1e-8
-    target = grades[:, None] >= np.arange(1, GRADES)[None, :]
+    index = np.arange(len(rows))
     for _ in range(rounds):
-        score = np.bincount(owner, local[column], len(rows))
-        tail = 1 / (1 + np.exp(np.clip(thresholds[None, :] - score[:, None], -40, 40)))
-        # Log-likelihood of each grade: the difference of neighbouring tails.
-        padded = np.c_[np.ones(len(rows)), tail, np.zeros(len(rows))]
+        padded, chance = _chances(model.tails(np.bincount(owner, local[column], len(rows))), grades)
         slope = padded * (1 - padded)
-        index = np.arange(len(rows))
-        chance = np.maximum(padded[index, grades] - padded[index, grades + 1], 1e-9)
         by_score = (slope[index, grades] - slope[index, grades + 1]) / chance * balance
-        step = np.bincount(column, by_score[owner], len(used)) - shrink * local
+        step = np.bincount(column, by_score[owner], len(used))
         seen += step ** 2
-        local += rate * step / np.sqrt(seen)
-        edges = np.where(target, -slope[:, 1:-1], 0)
+        local = np.minimum(local + rate * (step + penalty) / np.sqrt(seen), 0)
         edge_step = np.zeros(GRADES - 1)
         for edge in range(GRADES - 1):
-            lower, upper = grades == edge + 1, grades == edge
-            edge_step[edge] = ((edges[:, edge] / chance * balance)[lower].sum()
-                               + (slope[:, edge + 1] / chance * balance)[upper].sum())
+            pull = slope[:, edge + 1] / chance * balance
+            edge_step[edge] = pull[grades == edge].sum() - pull[grades == edge + 1].sum()
         edge_seen += edge_step ** 2
-        thresholds = np.sort(thresholds + rate * edge_step / np.sqrt(edge_seen))
-    weights[used] = local
-    return GradeModel(weights, thresholds)
+        model = GradeModel(model.weights, np.sort(
+            model.thresholds + rate * edge_step / np.sqrt(edge_seen)))
+    model.weights[used] = local
+    return model
+
+
+def _chances(tails: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tails between 1 and 0, and each grade's chance: the difference of its neighbouring tails."""
+    padded = np.c_[np.ones(len(tails)), tails, np.zeros(len(tails))]
+    index = np.arange(len(tails))
+    return padded, np.maximum(padded[index, grades] - padded[index, grades + 1], 1e-9)

@@ -49,6 +49,28 @@ def test_grades_reject_what_the_ratings_reject(spark, make_documents, clashing):
     assert {r[0] for r in kept.collect()} == {i for i, r in graded.items() if r.keep}
 
 
+def test_abuse_in_a_rarely_rated_language_is_rejected():
+    # The texts and the abuse words are made up for the test.
+    rng = random.Random(12)
+    abuse = {"a": ["grobnik", "smurgel", "flotzer"], "o": ["bradoso", "tilcono", "mortevo"]}
+    words = {v: [a + v + b + v + c for a in "bdfgklm" for b in "nrstpz" for c in "lmnrst"] for v in abuse}
+
+    def text(language, abusive):
+        found = rng.choices(words[language], k=60)
+        return quality.features(" ".join(found + rng.sample(abuse[language], 2) * abusive))
+
+    # Ten abusive documents are rated in the rare language, a hundred in the other.
+    rated = [(text("a", i % 6 == 0), i % 6 != 0) for i in range(600)]
+    rated += [(text("o", i % 6 == 0), i % 6 != 0) for i in range(60)]
+    model = quality.train_grades([quality.np.array(slots) for slots, _ in rated],
+                                 quality.np.array([2 * sound for _, sound in rated]))
+    for language in abuse:
+        for abusive in (True, False):
+            scores = quality.np.array([model.weights[text(language, abusive)].sum() for _ in range(100)])
+            kept = (model.tails(scores)[:, -1] >= quality.KEEP_PROBABILITY).mean()
+            assert kept <= 0.05 if abusive else kept >= 0.95
+
+
 def test_everything_is_kept_without_ratings(make_documents, spark):
     labels = spark.createDataFrame([], "doc_id long, quality long, toxic long")
     documents = make_documents([(1, "a text"), (2, None)])
