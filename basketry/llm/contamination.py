@@ -5,9 +5,10 @@ BM25 scores are taken relative to the score an item gives itself, so one
 threshold fits short and long items. Items are numbered by length and filed in
 blocks; each word keeps its highest score per block. A block is opened only if
 its words' highest scores together can reach the threshold (block-max WAND), and
-within an open block every item is scored. An item is reported once its opening
-words (the question) and its closing words (the answer) are both found there in
-order, as runs of five words.
+within an open block every item is scored. A run of five words shows where an item
+may stand. It is reported once most of its opening words (the question) and most of
+its closing words (the answer) are found near that place, each in order, so that a
+changed word in either costs no more than that word.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from basketry.llm.tables import numbered, pick, place, texts
 
 PASSAGE_WORDS = 128
 RUN_WORDS = 5
+# Share of the question's and of the answer's words that must stand there in order.
 MIN_OVERLAP = 0.8
 # Share of an item's own BM25 score that a passage must reach.
 MIN_SCORE = 0.5
@@ -89,9 +91,10 @@ class ItemIndex:
         return self.block_bests.max(axis=1)
 
     @cached_property
-    def runs(self) -> list[tuple[set, set]]:
-        """Per item: the word runs of its question and of its answer."""
-        return [_question_and_answer(words) for _, words in self.items]
+    def runs(self) -> list[dict[tuple[str, ...], int]]:
+        """Per item: its word runs and where each stands first."""
+        return [{run: i for i, run in reversed(list(enumerate(_runs(words))))}
+                for _, words in self.items]
 
     def search(self, passages: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """(row, item, score) of every item whose score for a passage reaches MIN_SCORE.
@@ -121,14 +124,15 @@ class ItemIndex:
             yield int(rows[row]), item, float(scores[row, item])
 
 
-def _runs(words: list[str]) -> set:
-    width = min(RUN_WORDS, len(words))
-    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if words else set()
+def _runs(words: list[str], width: int = RUN_WORDS) -> list[tuple[str, ...]]:
+    """Every run of ``width`` words; shorter texts are one run."""
+    width = min(width, len(words))
+    return [tuple(words[i:i + width]) for i in range(len(words) - width + 1)]
 
 
-def _question_and_answer(words: list[str]) -> tuple[set, set]:
+def _question_and_answer(words: list[str]) -> tuple[list[str], list[str]]:
     answer = min(len(words), max(RUN_WORDS, round(ANSWER_SHARE * len(words))))
-    return _runs(words[:len(words) - answer] or words), _runs(words[-answer:])
+    return words[:len(words) - answer] or words, words[-answer:]
 
 
 def item_words(text: str | None) -> list[str]:
@@ -139,7 +143,8 @@ def item_words(text: str | None) -> list[str]:
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, score, question_overlap, answer_overlap per item found in a document.
 
-    score is the best passage's BM25 score relative to the item's own. Items
+    score is the best passage's BM25 score relative to the item's own; the overlaps
+    are the shares of the question's and the answer's words found in order. Items
     without words and null or empty texts match nothing. Repeated rows of either
     table give repeated results; other columns are ignored. An empty benchmark
     or document table gives no rows.
@@ -192,11 +197,10 @@ def matches(text: str, index: ItemIndex) -> Iterator[tuple[int, float, float, fl
     numbers = np.fromiter(map(index.words.get, words, repeat(-1)), np.int64, len(words))
     size = max(PASSAGE_WORDS, 2 * len(index.items[-1][1]))
     seen: dict[int, tuple[float, float, float]] = {}
-    runs: dict[int, dict[int, set]] = {}
     for row, item, score in index.search(_passages(numbers, size)):
         start = row * (size // 2)
         passage = words[start:start + size]
-        overlaps = [_overlap(own, passage, runs.setdefault(row, {})) for own in index.runs[item]]
+        overlaps = _overlaps(index.items[item][1], index.runs[item], passage)
         if min(overlaps) >= MIN_OVERLAP:
             seen[item] = max(seen.get(item, (0.0, 0.0, 0.0)), (score, *overlaps))
     for item, found in seen.items():
@@ -213,12 +217,40 @@ def _passages(numbers: np.ndarray, size: int) -> np.ndarray:
     return passages
 
 
-def _overlap(runs: set, passage: list[str], by_width: dict[int, set]) -> float:
-    """Share of the runs that occur in the passage; short items have shorter runs."""
-    width = len(next(iter(runs)))
-    if width not in by_width:
-        by_width[width] = {tuple(passage[i:i + width]) for i in range(len(passage) - width + 1)}
-    return len(runs & by_width[width]) / len(runs)
+def _overlaps(item: list[str], runs: dict[tuple[str, ...], int],
+              passage: list[str]) -> tuple[float, float]:
+    """Shares of the question's and of the answer's words that stand in order at one place.
+
+    Each run of the item in the passage tells where the item would begin; there is room for
+    added words around it, so begins close to one another are compared once.
+    """
+    begins = sorted({i - runs[run] for i, run in enumerate(_runs(passage, len(next(iter(runs)))))
+                     if run in runs})
+    room = max(2, len(item) // 5)
+    parts, best, last = _question_and_answer(item), (0.0, 0.0), None
+    for begin in begins:
+        if last is not None and begin - last <= room // 2:
+            continue
+        last = begin
+        near = passage[max(0, begin - room):begin + len(item) + room]
+        best = max(best, tuple(_in_order(part, near) for part in parts), key=min)
+    return best
+
+
+def _in_order(words: list[str], text: list[str]) -> float:
+    """Length of the longest common subsequence against the number of words.
+
+    One bit per word; a bit turns to 0 where the subsequence grows.
+    """
+    places: dict[str, int] = {}
+    for i, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << i
+    full = (1 << len(words)) - 1
+    row = full
+    for word in text:
+        hit = row & places.get(word, 0)
+        row = ((row + hit) | (row - hit)) & full
+    return 1 - row.bit_count() / len(words)
 
 
 def _searcher(index: ItemIndex):

@@ -57,6 +57,19 @@ def test_benchmark_items_need_question_and_answer(spark, make_documents, clashin
     assert contamination.clean_documents(documents, benchmark.limit(0)).count() == len(rows)
 
 
+@pytest.mark.parametrize("changed, found", [
+    ([14], True), ([33], True), ([14, 33], True), (range(28, 38), False), (range(29, 38, 2), False)])
+def test_lightly_edited_benchmark_items_are_found(changed, found):
+    rng = random.Random(7)
+    items = [(i, some_words(rng, 38)) for i in range(20)]
+    index = contamination.ItemIndex(items)
+    edited = list(items[3][1])
+    for place in changed:
+        edited[place] = "other"
+    text = " ".join(some_words(rng, 90) + edited + some_words(rng, 90))
+    assert [item for item, *_ in contamination.matches(text, index)] == [3] * found
+
+
 def test_block_bounds_lose_no_item():
     rng = random.Random(8)
     index = contamination.ItemIndex([(i, [f"w{rng.randrange(60)}" for _ in range(12)]) for i in range(50)])
