@@ -3,9 +3,12 @@
 A suffix (the text from one word on) is kept only where the words themselves
 select it: at the smallest hash in each window of places. Two copies of a long
 passage therefore keep the same suffixes, wherever the passage stands. The kept
-suffixes of all documents are sorted, neighbours are compared, and a match is
-extended to the left and to the right. Sorting needs no groups, so a passage
-shared by a third of all documents is spread over tasks like any other.
+suffixes of all documents are sorted twice, by the words that follow and by the
+words that precede; neighbours are compared, and a match is extended to the left
+and to the right. Two documents that share a common ending and also the words
+before it are neighbours in the second order, however many others have that ending.
+Sorting needs no groups, so a passage shared by a third of all documents is spread
+over tasks like any other.
 """
 
 from __future__ import annotations
@@ -25,7 +28,9 @@ MIN_WORDS = 50
 ANCHOR_WORDS = 5
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_ORDER = ("head", "after", "before", "doc_id", "place")
+# Each suffix stands once in either order: with leftward false, near holds the words after
+# the head and far those before it; with leftward true it is the other way round.
+_ORDER = ("leftward", "head", "near", "far", "doc_id", "place")
 
 
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -69,7 +74,7 @@ def _joined(spans: DataFrame) -> DataFrame:
 
 
 def kept_suffixes(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """head (hash of the suffix's first words), after, before (see ``_chained``), doc_id, place.
+    """leftward, head (hash of the suffix's first words), near, far (see ``_chained``), doc_id, place.
 
     The head is half of ``min_words``. The widest window that still leaves a
     suffix with a whole head inside every passage decides how many are kept:
@@ -83,14 +88,16 @@ def kept_suffixes(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
             rows = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
             heads, after, before, place = (np.concatenate(x) for x in zip(*parts)) if parts \
                 else (np.zeros(0, np.int64), *[np.zeros((0, head), np.uint8)] * 2, np.zeros(0, np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(heads), _as_binary(after), _as_binary(before),
-                 batch.column(0).take(pa.array(rows)), pa.array(place)], names=list(_ORDER))
+            after, before, ids = _as_binary(after), _as_binary(before), batch.column(0).take(pa.array(rows))
+            for leftward, near, far in ((False, after, before), (True, before, after)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(heads), leftward)), pa.array(heads), near, far, ids,
+                     pa.array(place)], names=list(_ORDER))
 
     source = texts(documents).where("doc_id is not null")
     id_type = source.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(
-        select, f"head bigint, after binary, before binary, doc_id {id_type}, place int")
+        select, f"leftward boolean, head bigint, near binary, far binary, doc_id {id_type}, place int")
 
 
 def _as_binary(rows: np.ndarray) -> pa.Array:
@@ -183,35 +190,29 @@ def _edge(row: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _matches(table: pa.RecordBatch, head: int, min_words: int) -> pa.RecordBatch:
-    """Spans of the rows that share ``min_words`` words with a neighbour of another document.
-
-    Neighbours in the order of following words share most to the right; the rows
-    are also put in the order of preceding words, where they share most to the left.
-    """
+    """Spans of the rows that share ``min_words`` words with a neighbour of another document."""
     heads = table.column("head").to_numpy()
+    leftward = table.column("leftward").to_numpy(zero_copy_only=False)
     count = len(heads)
-    after, before = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint8)
-                     .reshape(count, -1) for c in ("after", "before"))
+    near, far = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint8)
+                 .reshape(count, -1) for c in ("near", "far"))
     ids = table.column("doc_id")
-    documents = ids.dictionary_encode().indices.to_numpy()
+    owner = ids.dictionary_encode().indices.to_numpy()
     place = table.column("place").to_numpy()
-    width = before.shape[1]
-    by_left = np.lexsort((np.ascontiguousarray(before).view(f"S{width}").ravel(), heads))
+    changed = np.r_[True, owner[1:] != owner[:-1]]
+    change, block = np.flatnonzero(changed), np.cumsum(changed) - 1
+    ends = np.r_[change[1:], count]
     found = []
-    for order in (np.arange(count), by_left):
-        owner = documents[order]
-        change = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-        block = np.cumsum(np.r_[True, owner[1:] != owner[:-1]]) - 1
-        ends = np.r_[change[1:], count]
-        for other in (change[block] - 1, ends[block]):
-            here = np.flatnonzero((other >= 0) & (other < count))
-            a, b = order[here], order[other[here]]
-            same = heads[a] == heads[b]
-            a, b = a[same], b[same]
-            left, right = _shared(before[a], before[b]), _shared(after[a], after[b])
-            enough = left + head + right >= min_words
-            found.append((a[enough], b[enough], (place[a] - left)[enough],
-                          (place[a] + head + right)[enough]))
+    for other in (change[block] - 1, ends[block]):
+        a = np.flatnonzero((other >= 0) & (other < count))
+        b = other[a]
+        same = (heads[a] == heads[b]) & (leftward[a] == leftward[b])
+        a, b = a[same], b[same]
+        close, distant = _shared(near[a], near[b]), _shared(far[a], far[b])
+        left, right = np.where(leftward[a], close, distant), np.where(leftward[a], distant, close)
+        enough = left + head + right >= min_words
+        found.append((a[enough], b[enough], (place[a] - left)[enough],
+                      (place[a] + head + right)[enough]))
     a, b, start, end = (np.concatenate(x) for x in zip(*found))
     struct = pa.struct(list(table.schema))
     return pa.RecordBatch.from_arrays(

@@ -57,6 +57,23 @@ def test_benchmark_items_need_question_and_answer(spark, make_documents, clashin
     assert contamination.clean_documents(documents, benchmark.limit(0)).count() == len(rows)
 
 
+def test_words_before_a_common_footer_are_found_in_small_batches(spark, make_documents):
+    rng = random.Random(9)
+    footer = some_words(rng, 45)
+    shared = [some_words(rng, 10) for _ in range(30)]
+    rows = [(doc, " ".join(some_words(rng, 40) + (shared[doc % 300] if doc % 300 < 30 else some_words(rng, 10))
+                           + footer + some_words(rng, 40))) for doc in range(600)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20")
+    try:
+        found = repeated_passages.repeated_passages(make_documents(rows)).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {(r.doc_id, r.other_doc_id) for r in found} == {
+        (doc, (doc + 300) % 600) for doc in range(600) if doc % 300 < 30}
+
+
 @pytest.mark.parametrize("changed, found", [
     ([14], True), ([33], True), ([14, 33], True), (range(28, 38), False), (range(29, 38, 2), False)])
 def test_lightly_edited_benchmark_items_are_found(changed, found):
