@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketry.llm import (contamination, language, licenses, packing, personal_data, quality,
-                          repeated_passages, simhash, token_counts)
+from basketry.llm import (centroids, contamination, divergence, language, licenses, packing, personal_data,
+                          quality, repeated_passages, simhash, token_counts)
 from basketry.sources.raw import table_path
 
 
@@ -59,3 +60,16 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def license_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs that state a licence, with its family."""
     return licenses.license_paragraphs(_table(spark, folder, "documents"))
+
+
+def source_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's wording departs from the others of its language, and in which terms."""
+    return divergence.source_departures(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, with distances and a hash of the cluster's centroid."""
+    found = centroids.clustered(_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+                        .alias("centroid_sha256"))
