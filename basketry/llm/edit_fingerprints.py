@@ -27,11 +27,17 @@ CHANCE = 1 / 16
 _PERIOD = 1 << 14
 _CLASSES = 61
 _SEED = 7
+# Texts are laid out in blocks of this many characters and walked side by side.
+_BLOCK = 64
+# Fewer texts than this are walked one by one.
+_NARROW = 24
+# Characters held at once; a single longer text is still walked whole.
+_HELD = 1 << 21
 
 
 @lru_cache(maxsize=1)
-def _walk() -> tuple[list[list[int]], np.ndarray]:
-    """Per class of characters the step after leaving at each step; the sampled steps.
+def _steps() -> tuple[np.ndarray, bytes, list[np.ndarray]]:
+    """Steps that a class of characters stays, by step number; the same as bytes; steps sampled.
 
     A sample lies at the step with the smallest random rank of all steps in the
     text. Only the record-breaking steps matter, so texts of similar length are
@@ -40,8 +46,9 @@ def _walk() -> tuple[list[list[int]], np.ndarray]:
     rng = np.random.default_rng(_SEED)
     leave = rng.random((_CLASSES, 2 * _PERIOD)) < 0.5
     leave[:, _PERIOD:] = leave[:, :_PERIOD]
-    steps = np.where(leave, np.arange(2 * _PERIOD), 2 * _PERIOD)
-    following = np.minimum.accumulate(steps[:, ::-1], axis=1)[:, ::-1][:, :_PERIOD]
+    numbers = np.arange(2 * _PERIOD)
+    left = np.minimum.accumulate(np.where(leave, numbers, 2 * _PERIOD)[:, ::-1], axis=1)[:, ::-1]
+    stay = (left - numbers + 1)[:, :_PERIOD].astype(np.uint8).ravel()
     records = []
     for _ in range(BANDS * BAND_SAMPLES):
         step, rank, found = 0, rng.random(), [0]
@@ -49,43 +56,136 @@ def _walk() -> tuple[list[list[int]], np.ndarray]:
             step += int(rng.geometric(max(rank, 1e-13)))
             rank *= rng.random()
             found.append(step)
-        records.append(found)
-    longest = max(map(len, records))
-    padded = [found + [1 << 62] * (longest - len(found)) for found in records]
-    return ((following + 1) % _PERIOD).tolist(), np.array(padded)
-
-
-def fingerprint(text: str) -> str:
-    """Two hexadecimal digits per sample; equal texts have equal fingerprints."""
-    following, records = _walk()
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    step = 0
-    ends = np.fromiter([step := table[step] for table in
-                        map(following.__getitem__, (codes % _CLASSES).tolist())], np.int64, len(codes))
-    # The walk is kept modulo its period; a step back marks a full round.
-    ends += _PERIOD * np.cumsum(np.diff(ends, prepend=0) < 0)
-    length = int(ends[-1]) if len(ends) else 1
-    sampled = records[np.arange(len(records)), (records < length).sum(axis=1) - 1]
-    read = np.searchsorted(ends, sampled, side="right")
-    signs = np.r_[codes, np.uint32(0)][read].astype(np.uint64) + np.uint64(1)
-    return (signs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.uint8).tobytes().hex()
+        records.append(np.array(found))
+    return stay, stay.tobytes(), records
+
+
+class Walks:
+    """Walks over several texts, longest first; each starts at its own step."""
+
+    def __init__(self, texts: list[str], starts: np.ndarray) -> None:
+        self.sizes = np.array([len(t) for t in texts])
+        self.starts = starts
+        blocks = self.sizes // _BLOCK + 1
+        padded = "".join([t.ljust(n * _BLOCK, "\0") for t, n in zip(texts, blocks.tolist())])
+        self.codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+        self.first = np.cumsum(blocks) - blocks
+        self.ends = self._walk(blocks)
+        # One rising sequence over all texts, so that one search serves all.
+        last = self.ends[self.first + blocks - 1, -1] + 1
+        self.offsets = np.cumsum(last) - last
+        self.ends += np.repeat(self.offsets, blocks)[:, None]
+
+    def _walk(self, blocks: np.ndarray) -> np.ndarray:
+        """The step at which every character is left, in blocks."""
+        stay, stay_bytes, _ = _steps()
+        classes = (self.codes % _CLASSES * _PERIOD).astype(np.int64).reshape(-1, _BLOCK)
+        ends = np.empty(classes.shape, np.int64)
+        at = self.starts.astype(np.int64)
+        for k in range(int(blocks[0])):
+            going = int(np.searchsorted(-blocks, -k))
+            if going < _NARROW:
+                for text in range(going):
+                    step = int(at[text])
+                    for row in range(self.first[text] + k, self.first[text] + blocks[text]):
+                        ends[row] = [step := step + stay_bytes[c + (step & _PERIOD - 1)]
+                                     for c in classes[row].tolist()]
+                break
+            rows = self.first[:going] + k
+            here, left, now = classes[rows].T.copy(), np.empty((_BLOCK, going), np.int64), at[:going]
+            for i in range(_BLOCK):
+                now = now + stay.take(here[i] + (now & _PERIOD - 1))
+                left[i] = now
+            at[:going], ends[rows] = now, left.T
+        return ends
+
+    def after(self, characters: np.ndarray) -> np.ndarray:
+        """The step reached in every text after so many of its characters."""
+        place = self.first * _BLOCK + np.maximum(characters, 1) - 1
+        return np.where(characters > 0, self.ends.ravel()[place] - self.offsets, self.starts)
+
+    def read(self, steps: np.ndarray) -> np.ndarray:
+        """The characters that the texts (rows) show at these steps."""
+        places = np.searchsorted(self.ends.ravel(), (steps + self.offsets[:, None]).ravel(), side="right")
+        return self.codes[np.minimum(places, len(self.codes) - 1)].reshape(steps.shape)
+
+
+def _sampled(lengths: np.ndarray) -> np.ndarray:
+    """The sampled steps of texts that take so many steps: a row per text."""
+    return np.stack([r[np.searchsorted(r, np.maximum(lengths, 1)) - 1] for r in _steps()[2]], axis=1)
+
+
+def _marks(codes: np.ndarray) -> list[str]:
+    signs = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)
+    return [row.tobytes().hex() for row in signs.astype(np.uint8)]
+
+
+def _common_start(a: str, b: str) -> int:
+    """Characters that both texts start with."""
+    if a == b:
+        return len(a)
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
+def _group_fingerprints(texts: list[str], others: list[list[str]]) -> list[list[str]]:
+    """Fingerprints of texts, longest first, and of their other versions."""
+    walks = Walks(texts, np.zeros(len(texts), np.int64))
+    found = [_marks(walks.read(_sampled(walks.after(walks.sizes))))]
+    for versions in others:
+        shared = np.array([_common_start(a, b) for a, b in zip(texts, versions)])
+        rests = [t[n:] for t, n in zip(versions, shared.tolist())]
+        order = np.argsort([-len(r) for r in rests], kind="stable")
+        left = walks.after(shared)
+        more = Walks([rests[i] for i in order], left[order])
+        steps = _sampled(more.after(more.sizes)[np.argsort(order)])
+        new = np.empty(steps.shape, np.uint32)
+        new[order] = more.read(np.maximum(steps[order], left[order, None]))
+        found.append(_marks(np.where(steps < left[:, None], walks.read(steps), new)))
+    return found
+
+
+def fingerprints(texts: list[str], *others: list[str]) -> list[list[str]]:
+    """Two hexadecimal digits per sample for every text; equal texts have equal fingerprints.
+
+    ``others`` hold other versions of the same texts: what a version shares with
+    the start of its text is walked once.
+    """
+    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+    found = [[""] * len(texts) for _ in range(1 + len(others))]
+    group, held = [], 0
+    for n, i in enumerate(order):
+        group.append(i)
+        held += len(texts[i]) + _BLOCK
+        if held > _HELD or n == len(order) - 1:
+            marks = _group_fingerprints([texts[j] for j in group], [[o[j] for j in group] for o in others])
+            for column, of_group in zip(found, marks):
+                for j, mark in zip(group, of_group):
+                    column[j] = mark
+            group, held = [], 0
+    return found
 
 
 def fingerprinted(rows: DataFrame, *text_columns: str) -> DataFrame:
     """The rows with each named text column replaced by its fingerprint.
 
     A null text reads as empty. Repeated rows and other columns pass through.
+    Texts are read whole, however long. Columns after the first cost less where
+    they start like it.
     """
-    others = [c for c in rows.columns if c not in text_columns]
-    source = pick(rows, *others, *text_columns)
-    types = [f"`{c}` {source.schema[c].dataType.simpleString()}" for c in others]
+    kept = [c for c in rows.columns if c not in text_columns]
+    source = pick(rows, *kept, *text_columns)
+    types = [f"`{c}` {source.schema[c].dataType.simpleString()}" for c in kept]
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [pa.array([fingerprint(t.as_py() or "") for t in batch.column(i)], pa.string())
-                     for i in range(len(others), batch.num_columns)]
+            texts = [[t or "" for t in batch.column(i).to_pylist()] for i in range(len(kept), batch.num_columns)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(others)], *marks], names=[*others, *text_columns])
+                [*batch.columns[:len(kept)], *[pa.array(m, pa.string()) for m in fingerprints(*texts)]],
+                names=[*kept, *text_columns])
 
     return source.mapInArrow(mark, ", ".join([*types, *[f"`{c}` string" for c in text_columns]]))
 

@@ -120,3 +120,29 @@ def test_fingerprints_follow_edits(spark, length):
         F.avg(edit_fingerprints.likeness(F.col("a"), F.col(c))).alias(c) for c in ("same", "near", "far")]).first()
     assert like.same == 1 and like.near > 0.7 and like.far < 0.1
     assert marked.where("id = 99 and a = same").count() == 1
+
+
+def plain_fingerprint(text):
+    """One character after the other, and every sampled step looked up on its own."""
+    stay, _, records = edit_fingerprints._steps()
+    step, ends = 0, []
+    for character in text:
+        step += int(stay[ord(character) % 61 * 16384 + step % 16384])
+        ends.append(step)
+    signs = []
+    for record in records:
+        sampled = max(r for r in record.tolist() if r < max(step, 1))
+        shown = next((c for c, end in zip(text, ends) if end > sampled), "\0")
+        signs.append((ord(shown) + 1) * 0x9E3779B97F4A7C15 % 2**64 >> 56)
+    return bytes(signs).hex()
+
+
+def test_walking_texts_together_changes_nothing():
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("abcdef é😀") for _ in range(n))
+             for n in [0, 1, 2, 63, 64, 65, 127, 128, 129, 1000, *(rng.randrange(300) for _ in range(60))]]
+    edited = [t[:len(t) - k % 50] + "xyz" * (k % 3) for k, t in enumerate(texts)]
+    other = texts[1:] + texts[:1]
+    found = edit_fingerprints.fingerprints(texts, edited, other)
+    assert found == [[plain_fingerprint(t) for t in column] for column in (texts, edited, other)]
+    assert edit_fingerprints.fingerprints([]) == [[]]
