@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import (approximate, audits, bundles, cleaning, customers, models,
-                                products, reporting, sales, status_feed)
+from basketry.operators import (approximate, audits, backlog, bundles, channels, cleaning, customers, documents,
+                                models, products, reporting, sales, status_feed, trends)
 from basketry.operators.common import OrderData
-from basketry.plans import merges, warehouse
+from basketry.plans import merges, settlement, warehouse
 from basketry.session import scratch_path
 from basketry.streaming import jobs as streams
 from basketry.sources.raw import read_raw_tables, read_table
 
 AS_OF = "2026-01-01 00:00:00"
 PERIOD_START, PERIOD_END = "2025-06-01", "2025-06-30"
+FIRST_DAY, LAST_DAY = "2024-01-01", "2025-12-31"
 
 
 def order_data(spark: SparkSession, folder: str) -> OrderData:
@@ -395,3 +396,44 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transition_times(spark: SparkSession, folder: str) -> DataFrame:
     return status_feed.status_transition_times(read_table(spark, folder, "status_updates"))
+
+
+# Channels, trends and backlog ------------------------------------------------
+
+def monthly_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_net_revenue(read_table(spark, folder, "shop_orders"),
+                                      read_table(spark, folder, "order_lines"))
+
+
+def regional_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.regional_revenue_trend(read_table(spark, folder, "shop_orders"),
+                                         read_table(spark, folder, "order_lines"), FIRST_DAY, LAST_DAY)
+
+
+def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.daily_order_backlog(read_table(spark, folder, "status_updates"),
+                                       read_table(spark, folder, "shop_orders"), FIRST_DAY, LAST_DAY)
+
+
+def channel_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return channels.channel_customers(read_table(spark, folder, "shop_orders"),
+                                      read_table(spark, folder, "order_lines"),
+                                      read_table(spark, folder, "store_purchases"))
+
+
+def customer_activity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return channels.customer_activity_periods(read_table(spark, folder, "shop_orders"),
+                                              read_table(spark, folder, "store_purchases"))
+
+
+# Return requests and order documents -----------------------------------------
+
+def return_request_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    return settlement.return_request_settlement(
+        spark, read_table(spark, folder, "return_requests"), read_table(spark, folder, "order_lines"),
+        read_table(spark, folder, "status_updates"), scratch_path(spark, "settlement"))
+
+
+def order_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.order_documents(*[read_table(spark, folder, name) for name in (
+        "shop_orders", "order_lines", "products", "status_updates", "return_requests")])

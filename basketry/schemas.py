@@ -57,6 +57,28 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "status_updates": STATUS_UPDATES,
 }
 
+RETURN_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType()),
+])
+
+STORE_PURCHASES = T.StructType([
+    T.StructField("purchase_id", T.LongType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("purchased_at", T.TimestampNTZType()),
+    T.StructField("quantity", T.IntegerType()),
+])
+
+# Every table that can be read by name: the raw order tables and those of other channels.
+TABLE_SCHEMAS: dict[str, T.StructType] = {
+    **RAW_SCHEMAS,
+    "return_requests": RETURN_REQUESTS,
+    "store_purchases": STORE_PURCHASES,
+}
+
 # Cleaned orders carry a parsed timestamp instead of the raw text.
 CLEANED_ORDERS = T.StructType([
     T.StructField("order_id", T.StringType()),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from basketry.schemas import RAW_SCHEMAS
+from basketry.schemas import TABLE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -40,7 +40,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table ``<folder>/<name>.parquet`` and validate its schema."""
     df = spark.read.parquet(table_path(folder, name))
-    return check_schema(df, RAW_SCHEMAS[name], name)
+    return check_schema(df, TABLE_SCHEMAS[name], name)
 
 
 @dataclass(frozen=True)

@@ -29,6 +29,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def medium():
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def small():
     return os.path.join(data_root(), "sf0.001")

@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("accounts", "products", "shop_orders", "order_lines", "status_updates")
+RAW_TABLES = ("accounts", "products", "shop_orders", "order_lines", "status_updates", "return_requests",
+              "store_purchases")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
