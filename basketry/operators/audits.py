@@ -165,3 +165,19 @@ def key_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
 def dedup_table(df: DataFrame) -> DataFrame:
     """One row of every group of rows equal in all columns (null equals null)."""
     return df.distinct()
+
+
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Per column of ``df``: its type, rows, nulls and the number of different values.
+
+    All columns are counted in one pass. Equal values are counted where they lie
+    before they move.
+    """
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                 F.col(f.name).cast("string").alias("value")) for f in df.schema.fields])).alias("c"))
+    counts = values.groupBy("c.column_name", "c.data_type", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    missing = F.col("value").isNull()
+    return counts.groupBy("column_name", "data_type").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("null_values"),
+        F.count("value").alias("distinct_values")).select(F.lit(table).alias("table_name"), "*")

@@ -264,6 +264,24 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.warehouse_refresh(spark, folder, scratch_path(spark, "warehouse"), as_of=AS_OF)
 
 
+ORDERS_BY_TYPE_AND_CATEGORY = """
+SELECT c.customer_type, p.category, COUNT(DISTINCT o.order_id) AS orders, SUM(i.quantity) AS units
+FROM cleaned_order_items i
+JOIN cleaned_orders o ON i.order_id = o.order_id
+JOIN cleaned_customers c ON o.customer_id = c.customer_id
+JOIN cleaned_products p ON i.product_id = p.product_id
+WHERE i.quantity > 0 AND o.order_date >= '2025-01-01'
+GROUP BY c.customer_type, p.category
+"""
+
+
+def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and units per customer type and category since 2025, asked of a freshly loaded warehouse."""
+    root = scratch_path(spark, "warehouse-sql")
+    warehouse.clean_and_validate(spark, folder, root, AS_OF)
+    return warehouse.warehouse_sql(spark, root, ORDERS_BY_TYPE_AND_CATEGORY)
+
+
 def analysis_batch(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = warehouse.cleaned_tables(spark, folder, AS_OF)
     return warehouse.analysis_batch(spark, cleaned, scratch_path(spark, "analyses"))

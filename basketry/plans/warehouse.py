@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import hashlib
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,24 @@ def raw_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+CSV_TABLES = ["accounts", "products", "shop_orders", "order_lines"]
+
+
+def raw_csv_ingest(spark: SparkSession, csv_folder: str, out_folder: str) -> DataFrame:
+    """Turn ``<csv_folder>/<table>`` into typed tables ``<out_folder>/<table>.parquet``; profile them.
+
+    The output is a raw folder that the cleaning jobs read. Headers of all four
+    tables are checked before the first one is written.
+    """
+    tables = {name: csv_io.read_csv_by_name(spark, f"{csv_folder.rstrip('/')}/{name}", RAW_SCHEMAS[name], name)
+              for name in CSV_TABLES}
+    profiles = []
+    for name, df in tables.items():
+        df.write.parquet(table_path(out_folder, name))
+        profiles.append(audits.column_profile(read_table(spark, out_folder, name), name))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def cleaned_tables(spark: SparkSession, raw_folder: str, as_of: str = audits.DEFAULT_AS_OF,
                    flagged_lines: DataFrame | None = None) -> dict[str, DataFrame]:
     """The six outputs of the cleaning job, as lazy DataFrames.
@@ -143,6 +162,23 @@ def warehouse_load(spark: SparkSession, sources: dict[str, str], warehouse_root:
     return spark.createDataFrame(report, "table_name string, status string, rows bigint, error string")
 
 
+def warehouse_sql(spark: SparkSession, warehouse_root: str, statement: str) -> DataFrame:
+    """The result of a SELECT statement that names the warehouse tables.
+
+    The four names are bound to the newest committed versions when the statement
+    is given, so after a reload the same statement shows the new rows, while a
+    result asked for earlier keeps to the version it started from. The names
+    become temporary views of the session. Only a query is accepted: the
+    statement is read as a subquery, so it cannot change anything.
+    """
+    for name in WAREHOUSE_TABLES:
+        table = read_snapshot(spark, f"{warehouse_root}/{name}", CLEANED_SCHEMAS[name])
+        if table is None:
+            raise FileNotFoundError(f"{name} has not been loaded into {warehouse_root}")
+        table.createOrReplaceTempView(name)
+    return spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)")
+
+
 def input_key(spark: SparkSession, raw_folder: str, as_of: str = audits.DEFAULT_AS_OF) -> str:
     """A key of the raw tables' files (names, sizes, times) and ``as_of``; no content is read."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")

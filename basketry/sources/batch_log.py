@@ -51,7 +51,8 @@ def write_batch(df: DataFrame, root: str, batch: str, partition_by: list[str] |
     ``partition_by`` lays the batch out in sub-folders so readers can prune.
     """
     spark = df.sparkSession
-    if batch in committed_batches(spark, root):
+    commits = _commits(spark, root)
+    if commits is not None and not commits.where(F.col("batch") == batch).isEmpty():
         return False
     writer = df.write.mode("overwrite")
     if partition_by:
