@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import (approximate, audits, backlog, bundles, channels, cleaning, customers, documents,
                                 models, products, reporting, sales, status_feed, trends)
 from basketry.operators.common import OrderData
-from basketry.plans import merges, settlement, warehouse
+from basketry.plans import erasure, merges, settlement, warehouse
 from basketry.session import scratch_path
 from basketry.streaming import jobs as streams
 from basketry.sources.raw import read_raw_tables, read_table
@@ -455,3 +455,10 @@ def return_request_settlement(spark: SparkSession, folder: str) -> DataFrame:
 def order_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents.order_documents(*[read_table(spark, folder, name) for name in (
         "shop_orders", "order_lines", "products", "status_updates", "return_requests")])
+
+
+# Personal data -----------------------------------------------------------------
+
+def inactive_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    tables = {name: read_table(spark, folder, name) for name in erasure.ERASED_SCHEMAS}
+    return erasure.inactive_customer_erasure(spark, tables, "2025-01-01 00:00:00", scratch_path(spark, "erasure"))

@@ -17,6 +17,7 @@ returns the newest committed one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -135,6 +136,36 @@ def read_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(f"{root}/data/batch={versions[-1]}")
 
 
+def commit_tables(tables: dict[str, DataFrame], root: str) -> str:
+    """Write a new version of several tables that appears as a whole or not at all.
+
+    Every attempt writes into a folder of its own, and one commit row makes all its
+    tables the newest version. Older versions stay until their owner deletes them
+    (see ``superseded_versions``).
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = f"{len(committed_batches(spark, root)) + 1:012d}-{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/data/{version}/{name}")
+    spark.createDataFrame([(version, dt.datetime.now())], _COMMIT_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    return version
+
+
+def read_tables(spark: SparkSession, root: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame] | None:
+    """The newest version written by ``commit_tables``, or None if there is none."""
+    versions = committed_batches(spark, root)
+    if not versions:
+        return None
+    return {name: spark.read.schema(schema).parquet(f"{root}/data/{versions[-1]}/{name}")
+            for name, schema in schemas.items()}
+
+
+def superseded_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of older versions that ``commit_tables`` has replaced; nothing reads them any more."""
+    return [f"{root}/data/{version}" for version in committed_batches(spark, root)[:-1]]
+
+
 def with_row_order(df: DataFrame) -> DataFrame:
     """Add ``_file`` and ``_row``: each row's file and its index in that file.
 
