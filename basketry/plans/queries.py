@@ -14,7 +14,7 @@ from basketry.operators import (approximate, audits, backlog, bundles, channels,
 from basketry.operators.common import OrderData
 from basketry.plans import erasure, merges, settlement, warehouse
 from basketry.session import scratch_path
-from basketry.streaming import jobs as streams
+from basketry.streaming import alerts, jobs as streams
 from basketry.sources.raw import read_raw_tables, read_table
 
 AS_OF = "2026-01-01 00:00:00"
@@ -390,6 +390,18 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
                                          scratch_path(spark, "stream-quality"), AS_OF)
 
 
+def stream_overdue_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.stream_overdue_shipments(spark, _stream_source(folder, "status_updates"),
+                                           scratch_path(spark, "stream-overdue"))
+
+
+def stream_early_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.stream_early_returns(spark, _stream_source(folder, "status_updates"),
+                                       _stream_source(folder, "return_requests"),
+                                       read_table(spark, folder, "order_lines"),
+                                       scratch_path(spark, "stream-early-returns"))
+
+
 # Models --------------------------------------------------------------------
 
 def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
