@@ -11,6 +11,8 @@ from basketry.functions.measures import (line_revenue, money, purchase_revenue,
                                          returned_units, rounded_quotient)
 from basketry.operators.common import OrderData, known_order_lines, with_dimension
 
+# Products in one order beyond which its pairs are formed by several tasks.
+BASKET_PRODUCTS = 1000
 _LINE_FIELDS = ("order_id", "product_id", "quantity", "unit_price", "discount_percent")
 
 
@@ -60,28 +62,42 @@ def product_rank_in_category(d: OrderData) -> DataFrame:
 def basket_counts(d: OrderData) -> DataFrame:
     """order_id, product_id, n: lines per product within each existing order.
 
-    Lines are hash-partitioned by order_id once; the semi-join with the
-    orders, this count and the later self-join on order_id all reuse that
-    partitioning, so a large basket table is shuffled one time.
+    Lines are counted where they lie before they move, and spread by order and
+    product. So a key that names no order, though on very many lines, is down to a
+    few rows when the join with the orders drops it.
     """
-    lines = d.lines.select("order_id", "product_id").repartition("order_id")
-    known = lines.join(d.orders.select("order_id"), "order_id", "left_semi")
-    return known.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = d.lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(d.orders.select("order_id"), "order_id", "left_semi")
 
 
-def pair_counts(baskets: DataFrame) -> DataFrame:
-    """product_a < product_b, times: sum over orders of n_a x n_b.
+def basket_pairs(baskets: DataFrame, largest: int = BASKET_PRODUCTS) -> DataFrame:
+    """product_a < product_b, times (n_a x n_b): one row per pair and order.
 
-    Each order's products are joined with themselves on order_id; lines are
-    first counted per (order, product), so an order with k distinct products
-    yields k(k-1)/2 rows however many lines repeat a product. AQE splits an
-    oversized basket's join partition across tasks.
+    A basket of up to ``largest`` products is joined with itself in one piece. A
+    larger one is dealt into blocks, and every pair of its blocks is a join key of
+    its own, so its pairs are formed by several tasks.
     """
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(
-        F.sum(F.col("n_a") * F.col("n_b")).alias("times"))
+    sized = baskets.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
+
+    def side(df: DataFrame, name: str, *keys: str) -> DataFrame:
+        return df.select("order_id", *keys, F.col("product_id").alias(f"product_{name}"), F.col("n").alias(f"n_{name}"))
+
+    small = sized.where(F.col("size") <= largest)
+    blocks = F.ceil(F.col("size") / largest).cast("int")
+    dealt = sized.where(F.col("size") > largest).select(
+        "*", F.pmod(F.hash("product_id"), blocks).alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("met"))
+    low = dealt.withColumnsRenamed({"own": "low", "met": "high"})
+    high = dealt.withColumnsRenamed({"met": "low", "own": "high"})
+    pairs = side(small, "a").join(side(small, "b"), "order_id").unionByName(
+        side(low, "a", "low", "high").join(side(high, "b", "low", "high"), ["order_id", "low", "high"])
+        .drop("low", "high"))
+    return pairs.where(F.col("product_a") < F.col("product_b")).select(
+        "product_a", "product_b", (F.col("n_a") * F.col("n_b")).alias("times"))
+
+
+def pair_counts(baskets: DataFrame, largest: int = BASKET_PRODUCTS) -> DataFrame:
+    """product_a < product_b, times: how often two products share an order, over all orders."""
+    return basket_pairs(baskets, largest).groupBy("product_a", "product_b").agg(F.sum("times").alias("times"))
 
 
 def product_pairs(d: OrderData) -> DataFrame:
