@@ -4,8 +4,8 @@ The benchmark is indexed by word; every passage of every document is a query.
 BM25 scores are taken relative to the score an item gives itself, so one
 threshold fits short and long items. Items are numbered by length and filed in
 blocks; each word keeps its highest score per block. A block is opened only if
-its words' highest scores together can reach the threshold (block-max WAND), and
-within an open block every item is scored. A run of five words shows where an item
+its words' highest scores together can reach the threshold (block-max WAND); only
+items in open blocks are scored. A run of five words shows where an item
 may stand. It is reported once most of its opening words (the question) and most of
 its closing words (the answer) are found near that place, each in order, so that a
 changed word in either costs no more than that word.
@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import repeat
 
@@ -37,20 +37,54 @@ ANSWER_SHARE = 0.25
 BLOCK_ITEMS = 8
 # Passages of one document that are scored together.
 PASSAGES_AT_ONCE = 16
-# Items indexed at a time; a larger benchmark is handled in several passes over the documents.
-ITEMS_PER_PASS = 50_000
+# Benchmark words indexed at a time; a larger benchmark takes several passes over the documents.
+WORDS_PER_PASS = 2_000_000
 _K1, _B = 1.2, 0.75
 _WORD = re.compile(r"\w+")
 
 
+@dataclass
+class Statistics:
+    """What scores depend on, over the whole benchmark: items, their words, and items per word."""
+
+    items: int = 0
+    words: int = 0
+    longest: int = 1
+    holders: Counter = field(default_factory=Counter)
+
+    def add(self, words: list[str]) -> None:
+        self.items += 1
+        self.words += len(words)
+        self.longest = max(self.longest, len(words))
+        self.holders.update(set(words))
+
+    def only(self, words: Iterable[str]) -> Statistics:
+        """The same figures with just these words' holders."""
+        return replace(self, holders=Counter({w: self.holders[w] for w in words}))
+
+
+def statistics_of(items: Iterable[tuple[object, list[str]]]) -> Statistics:
+    whole = Statistics()
+    for _, words in items:
+        whole.add(words)
+    return whole
+
+
 @dataclass
 class ItemIndex:
-    """Inverted index of some benchmark items. ``items`` holds (item_id, words)."""
+    """Inverted index of some benchmark items. ``items`` holds (item_id, words).
+
+    ``whole`` describes the benchmark that they are part of; without it they are all of it.
+    """
 
     items: list[tuple[object, list[str]]]
+    whole: Statistics | None = None
+
+    def __post_init__(self) -> None:
+        self.whole = (self.whole or statistics_of(self.items)).only(self.words)
 
     def __getstate__(self) -> dict:
-        return {"items": self.items}
+        return {"items": self.items, "whole": self.whole}
 
     @cached_property
     def words(self) -> dict[str, int]:
@@ -62,33 +96,36 @@ class ItemIndex:
 
         The entries of word w stand from starts[w] to starts[w + 1].
         """
-        count = len(self.items)
         lengths = np.array([len(ws) for _, ws in self.items], float)
         entries = sorted((self.words[word], item, times) for item, (_, words) in
                          enumerate(self.items) for word, times in Counter(words).items())
         word, item, times = np.array(entries, np.int64).reshape(-1, 3).T
-        holders = np.bincount(word, minlength=len(self.words))
-        rarity = np.log(1 + (count - holders + 0.5) / (holders + 0.5))[word]
+        holders = np.array([self.whole.holders[w] for w in self.words])
+        rarity = np.log(1 + (self.whole.items - holders + 0.5) / (holders + 0.5))[word]
         score = rarity * times * (_K1 + 1) / (
-            times + _K1 * (1 - _B + _B * lengths[item] / lengths.mean()))
-        own = np.bincount(item, score, count)
-        return np.r_[0, np.cumsum(holders)], item, score / own[item]
+            times + _K1 * (1 - _B + _B * lengths[item] * self.whole.items / self.whole.words))
+        own = np.bincount(item, score, len(self.items))
+        return np.r_[0, np.cumsum(np.bincount(word, minlength=len(self.words)))], item, score / own[item]
 
     @cached_property
-    def block_bests(self) -> np.ndarray:
-        """(words + 1, blocks): the highest share a word gives any item of the block.
+    def block_bests(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(starts, blocks, shares): the highest share a word gives any item of a block, like ``postings``.
 
-        The last row is zero and stands for words that no item holds (number -1).
+        Blocks without the word have no entry.
         """
         starts, item, share = self.postings
-        best = np.zeros((len(self.words) + 1, -(-len(self.items) // BLOCK_ITEMS)), np.float32)
         word = np.repeat(np.arange(len(self.words)), np.diff(starts))
-        np.maximum.at(best, (word, item // BLOCK_ITEMS), share.astype(np.float32))
-        return best
+        block = item // BLOCK_ITEMS
+        # Entries are sorted by word and item, so those of a block are neighbours.
+        first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (block[1:] != block[:-1])])
+        return (np.r_[0, np.cumsum(np.bincount(word[first], minlength=len(self.words)))], block[first],
+                np.maximum.reduceat(share, first))
 
     @cached_property
     def word_bests(self) -> np.ndarray:
-        return self.block_bests.max(axis=1)
+        """The highest share a word gives any item; the last one, for unknown words, is zero."""
+        starts, _, share = self.postings
+        return np.r_[np.maximum.reduceat(share, starts[:-1]), 0]
 
     @cached_property
     def runs(self) -> list[dict[tuple[str, ...], int]]:
@@ -102,26 +139,38 @@ class ItemIndex:
         Each row holds the distinct word numbers of one passage, filled up with -1.
         """
         rows = np.flatnonzero(self.word_bests[passages].sum(axis=1) >= MIN_SCORE - 1e-4)
+        blocks = -(-len(self.items) // BLOCK_ITEMS)
         for first in range(0, len(rows), PASSAGES_AT_ONCE):
             part = rows[first:first + PASSAGES_AT_ONCE]
-            open_blocks = self.block_bests[passages[part]].sum(axis=1) >= MIN_SCORE - 1e-4
-            opened = open_blocks.any(axis=1)
+            row, column = np.nonzero(passages[part] >= 0)
+            word = passages[part[row], column]
+            at, entry = _entries(self.block_bests[0], word)
+            bounds = np.bincount(row[at] * blocks + self.block_bests[1][entry], self.block_bests[2][entry],
+                                 len(part) * blocks)
+            opened = bounds >= MIN_SCORE - 1e-4
             if opened.any():
-                yield from self._scored(passages, part[opened], open_blocks[opened])
-
-    def _scored(self, passages: np.ndarray, rows: np.ndarray,
-                open_blocks: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        starts, items, shares = self.postings
-        row, column = np.nonzero(passages[rows] >= 0)
-        word = passages[rows[row], column]
-        sizes = starts[word + 1] - starts[word]
-        entry = np.arange(sizes.sum()) + np.repeat(starts[word] - np.cumsum(sizes) + sizes, sizes)
-        count = len(self.items)
-        scores = np.bincount(np.repeat(row, sizes) * count + items[entry], shares[entry],
-                             len(rows) * count).reshape(len(rows), count)
-        scores[~np.repeat(open_blocks, BLOCK_ITEMS, axis=1)[:, :count]] = 0
-        for row, item in np.argwhere(scores >= MIN_SCORE).tolist():
-            yield int(rows[row]), item, float(scores[row, item])
+                yield from self._scored(part, row, word, opened)
+
+    def _scored(self, rows: np.ndarray, row: np.ndarray, word: np.ndarray,
+                opened: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Scores of the items in opened blocks (one flag per passage and block)."""
+        blocks, count = len(opened) // len(rows), len(self.items)
+        useful = opened.reshape(-1, blocks).any(axis=1)[row]
+        row, word = row[useful], word[useful]
+        at, entry = _entries(self.postings[0], word)
+        item = self.postings[1][entry]
+        inside = opened[row[at] * blocks + item // BLOCK_ITEMS]
+        cells, cell = np.unique(row[at][inside] * count + item[inside], return_inverse=True)
+        scores = np.bincount(cell, self.postings[2][entry[inside]], len(cells))
+        for i in np.flatnonzero(scores >= MIN_SCORE).tolist():
+            yield int(rows[cells[i] // count]), int(cells[i] % count), float(scores[i])
+
+
+def _entries(starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every entry of the words, and the position in ``words`` that it belongs to."""
+    sizes = starts[words + 1] - starts[words]
+    at = np.repeat(np.arange(len(words)), sizes)
+    return at, np.arange(sizes.sum()) + np.repeat(starts[words] - np.cumsum(sizes) + sizes, sizes)
 
 
 def _runs(words: list[str], width: int = RUN_WORDS) -> list[tuple[str, ...]]:
@@ -140,7 +189,8 @@ def item_words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated(documents: DataFrame, benchmark: DataFrame,
+                 words_per_pass: int = WORDS_PER_PASS) -> DataFrame:
     """doc_id, item_id, score, question_overlap, answer_overlap per item found in a document.
 
     score is the best passage's BM25 score relative to the item's own; the overlaps
@@ -154,37 +204,47 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
              for n, d in (("doc_id", source), ("item_id", pick(benchmark, "item_id")))}
     schema = ", ".join([*sorted(types), "score double, question_overlap double, answer_overlap double"])
     found = None
-    for index in _indexes(benchmark):
+    for index in _indexes(benchmark, words_per_pass):
         part = source.mapInArrow(_searcher(index), schema)
         found = part if found is None else found.unionByName(part)
     return documents.sparkSession.createDataFrame([], schema) if found is None else found
 
 
-def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def clean_documents(documents: DataFrame, benchmark: DataFrame,
+                    words_per_pass: int = WORDS_PER_PASS) -> DataFrame:
     """The documents in which no benchmark item was found, with all their columns."""
     rows, text = numbered(documents), place(documents, "text")
-    for index in _indexes(benchmark):
+    for index in _indexes(benchmark, words_per_pass):
         rows = rows.mapInArrow(_filter(index, text), rows.schema)
     return rows.toDF(*documents.columns)
 
 
-def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """The benchmark's items in passes of bounded size, streamed from the table."""
-    items: list[tuple[object, list[str]]] = []
-    for row in pick(benchmark, "item_id", "text").toLocalIterator():
-        words = item_words(row["text"])
-        if words:
-            items.append((row["item_id"], words))
-        if len(items) == ITEMS_PER_PASS:
-            yield _by_length(items)
-            items = []
+def _indexes(benchmark: DataFrame, words_per_pass: int) -> Iterator[ItemIndex]:
+    """The benchmark's items in passes of bounded size, streamed from the table.
+
+    Scores rest on the whole benchmark, so they are the same for any size of pass.
+    """
+    def stream() -> Iterator[tuple[object, list[str]]]:
+        for row in pick(benchmark, "item_id", "text").toLocalIterator():
+            words = item_words(row["text"])
+            if words:
+                yield row["item_id"], words
+
+    whole = statistics_of(stream())
+    items, held = [], 0
+    for item in stream():
+        items.append(item)
+        held += len(item[1])
+        if held >= words_per_pass:
+            yield _by_length(items, whole)
+            items, held = [], 0
     if items:
-        yield _by_length(items)
+        yield _by_length(items, whole)
 
 
-def _by_length(items: list[tuple[object, list[str]]]) -> ItemIndex:
+def _by_length(items: list[tuple[object, list[str]]], whole: Statistics) -> ItemIndex:
     """Neighbouring items are similar in length, so a block's highest scores stay tight."""
-    return ItemIndex(sorted(items, key=lambda item: (len(item[1]), item[1])))
+    return ItemIndex(sorted(items, key=lambda item: (len(item[1]), item[1])), whole)
 
 
 def matches(text: str, index: ItemIndex) -> Iterator[tuple[int, float, float, float]]:
@@ -195,7 +255,7 @@ def matches(text: str, index: ItemIndex) -> Iterator[tuple[int, float, float, fl
     """
     words = item_words(text)
     numbers = np.fromiter(map(index.words.get, words, repeat(-1)), np.int64, len(words))
-    size = max(PASSAGE_WORDS, 2 * len(index.items[-1][1]))
+    size = max(PASSAGE_WORDS, 2 * index.whole.longest)
     seen: dict[int, tuple[float, float, float]] = {}
     for row, item, score in index.search(_passages(numbers, size)):
         start = row * (size // 2)

@@ -16,16 +16,18 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.tables import pick
 
 UNKNOWN = "und"
 HELD_OUT = 2
-# The model is fitted on at most this many documents, chosen by a hash of their id,
-# and on this many pieces of each, spread over the whole text.
-TRAINING_DOCUMENTS = 3000
+# The model is fitted on at most this many documents of each language, chosen by a hash
+# of their id, and on this many pieces of each, spread over the whole text.
+TRAINING_DOCUMENTS = 750
+# Parts in which the documents of one language are ranked before they meet.
+RANKED_PARTS = 256
 PIECES = 4
 PIECE_WORDS = 15
 SLOTS = 1 << 17
@@ -34,6 +36,14 @@ _BLOCK = 32
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-cased runs of letters; digits, signs and numerals such as \u00bd or \u2167 are none."""
+    found = _WORD.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return [part for word in found for part in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 @dataclass
 class WordLabeller:
     """Weights of the fitted field. ``known`` remembers words' evidence within a worker."""
@@ -58,11 +68,11 @@ class WordLabeller:
 
     def shares(self, texts: list[str]) -> np.ndarray:
         """Expected share of each language among each text's words; zeros without words."""
-        found = [_WORD.findall(t.lower()) for t in texts]
+        found = [words_of(t) for t in texts]
         sizes = np.array([len(w) for w in found], np.int64)
         result = np.zeros((len(texts), len(self.languages)))
         filled = np.flatnonzero(sizes)
-        if len(filled):
+        if len(filled) and self.languages:
             evidence = self.look_up([w for ws in found for w in ws])
             chances = word_chances(evidence, sizes[filled], self.transitions)
             starts = np.r_[0, np.cumsum(sizes[filled])[:-1]]
@@ -86,6 +96,8 @@ def word_slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def word_chances(evidence: np.ndarray, sizes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Forward-backward over many texts at once: P(language) of every word.
 
+    Before a text's first word every language is equally likely.
+
     Texts are cut into blocks of words. The effect of a whole block is a small
     matrix, so messages first hop from block to block and are then completed
     inside all blocks together; a long text takes few steps more than a short one.
@@ -163,16 +175,32 @@ def document_languages(documents: DataFrame) -> DataFrame:
         predict, f"doc_id {id_type}, held_out boolean, lang_pred string, score double")
 
 
-def fit_languages(labelled: DataFrame) -> WordLabeller:
-    """Fit on pieces of a bounded sample of documents with text and lang.
+def training_ids(labelled: DataFrame, each: int) -> DataFrame:
+    """doc_id and lang of up to ``each`` documents per language; no text is moved for it.
+
+    Documents are ranked in parts first, so a language with very many of them
+    doesn't rank them all in one task.
+    """
+    ids = labelled.where("text is not null and lang is not null").select(
+        "doc_id", "lang", F.xxhash64("doc_id").alias("drawn"))
+    order = ["drawn", "doc_id"]
+    part = F.pmod("drawn", F.lit(RANKED_PARTS))
+    for key in (["lang", part], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+        ids = ids.withColumn("rank", rank).where(F.col("rank") <= each)
+    return ids.select("doc_id", "lang")
+
+
+def fit_languages(labelled: DataFrame, each: int = TRAINING_DOCUMENTS) -> WordLabeller:
+    """Fit on pieces of up to ``each`` documents per language, so rare ones are learned too.
 
     Pieces of different documents are put one after the other, so the
     transitions are learned from text that does switch language.
     """
-    sample = (labelled.where("text is not null and lang is not null")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(TRAINING_DOCUMENTS)
+    sample = (labelled.join(F.broadcast(training_ids(labelled, each)), ["doc_id", "lang"], "left_semi")
               .select("lang", "text").mapInArrow(_pieces, "lang string, words array<string>").collect())
-    pieces = [(row["lang"], row["words"]) for row in sample]
+    # In an order of their own, so that the fit doesn't depend on how the table is stored.
+    pieces = sorted((row["lang"], row["words"]) for row in sample)
     languages = sorted({lang for lang, _ in pieces})
     order = np.random.default_rng(0).permutation(len(pieces))
     words = [w for i in order for w in pieces[i][1]]
@@ -184,7 +212,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for lang, text in zip(batch.column(0), batch.column(1)):
-            words = _WORD.findall(str(text).lower())
+            words = words_of(str(text))
             starts = {len(words) * i // PIECES for i in range(PIECES)}
             found += [(str(lang), words[s:s + PIECE_WORDS]) for s in starts if words]
         langs, words = zip(*found) if found else ((), ())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from itertools import product
 
 from basketry.llm import language, licenses, quality
 
@@ -26,6 +27,55 @@ def test_texts_without_letters_or_labels_are_unknown(make_documents):
     assert {r.doc_id for r in found if r.lang_pred == language.UNKNOWN} == {50, 51, 52}
 
 
+def test_nothing_learned_means_unknown(spark):
+    rows = [(i, "the cat sat on the mat", None) for i in range(9)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {(r.lang_pred, r.score) for r in language.document_languages(df).collect()} == {("und", 0.0)}
+
+
+def test_numerals_and_signs_are_no_letters():
+    assert language.words_of("x\u00b2 \u00bd \u2167 12 _ Stra\u00dfe-b\u2167c") == ["x", "stra\u00dfe", "b", "c"]
+    assert language.words_of("\u00b2\u00bd\u2167 3") == []
+
+
+def test_a_rare_language_is_learned(spark):
+    # Two made-up languages; one has a fiftieth of the documents.
+    rng = random.Random(2)
+    words = {"aa": [a + "a" + b for a in "bdfgklm" for b in "nrst"], "oo": [a + "o" + b for a in "pzvwkth" for b in "lmgd"]}
+    rows = [(i, " ".join(rng.choices(words["oo" if i % 50 == 0 else "aa"], k=30)), "oo" if i % 50 == 0 else "aa")
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labelled = df.where(~language.is_held_out(df.doc_id))
+    drawn = {r["lang"]: r["count"] for r in language.training_ids(labelled, 20).groupBy("lang").count().collect()}
+    assert drawn == {"aa": 20, "oo": 20}
+    found = language.document_languages(df).collect()
+    assert all(r.lang_pred == rows[r.doc_id][2] for r in found)
+
+
+def plain_chances(evidence, transitions):
+    """Every labelling of one short text, weighed one by one."""
+    size, states = evidence.shape
+    chances = language.np.zeros_like(evidence)
+    for labels in product(range(states), repeat=size):
+        weight = language.np.exp(sum(evidence[i, s] for i, s in enumerate(labels))
+                                 + sum(transitions[a, b] for a, b in zip(labels, labels[1:])))
+        # The word before the first one may be in any language.
+        weight *= language.np.exp(transitions[:, labels[0]]).sum()
+        for i, s in enumerate(labels):
+            chances[i, s] += weight
+    return chances / chances.sum(axis=1, keepdims=True)
+
+
+def test_word_chances_equal_the_sum_over_all_labellings():
+    np = language.np
+    rng = np.random.default_rng(1)
+    sizes, transitions = np.array([1, 6, 3]), rng.normal(size=(3, 3))
+    evidence = rng.normal(size=(10, 3))
+    found = language.word_chances(evidence, sizes, transitions)
+    expected = np.concatenate([plain_chances(part, transitions) for part in np.split(evidence, [1, 7])])
+    assert np.allclose(found, expected)
+
+
 def test_grades_reject_what_the_ratings_reject(spark, make_documents, clashing):
     # The texts and the abuse word are made up for the test.
     rng = random.Random(4)

@@ -57,6 +57,29 @@ def test_benchmark_items_need_question_and_answer(spark, make_documents, clashin
     assert contamination.clean_documents(documents, benchmark.limit(0)).count() == len(rows)
 
 
+def test_passes_of_any_size_find_what_a_plain_search_finds(spark, make_documents):
+    rng = random.Random(16)
+    words = [f"w{i}" for i in range(400)]
+    items = [(i, rng.choices(words, k=rng.randrange(12, 60))) for i in range(40)]
+    rows = [(doc, " ".join(rng.choices(words, k=150) + items[rng.randrange(40)][1][rng.choice([0, 0, 6]):]
+                           + rng.choices(words, k=90))) for doc in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    # An item is there if most of its words stand in order in some stretch of its length.
+    expected = set()
+    for doc, text in rows:
+        found = text.split()
+        for item, ws in items:
+            parts, room = contamination._question_and_answer(ws), max(2, len(ws) // 5)
+            if any(all(contamination._in_order(part, found[at:at + len(ws) + 2 * room]) >= 0.8 for part in parts)
+                   for at in range(0, len(found))):
+                expected.add((doc, item))
+    results = [{(r.doc_id, r.item_id): round(r.score, 9) for r in contamination.contaminated(
+        make_documents(rows), benchmark, size).collect()} for size in (10**6, 300, 1)]
+    assert results[0] == results[1] == results[2] and set(results[0]) == expected
+    clean = contamination.clean_documents(make_documents(rows), benchmark, 300).collect()
+    assert {r.doc_id for r in clean} == {doc for doc, _ in rows} - {doc for doc, _ in expected}
+
+
 def test_words_before_a_common_footer_are_found_in_small_batches(spark, make_documents):
     rng = random.Random(9)
     footer = some_words(rng, 45)
