@@ -82,7 +82,7 @@ def flag_orphan_lines(order_lines: DataFrame, shop_orders: DataFrame) -> DataFra
 def split_orphan_lines(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines with an existing order, orphan lines) of ``flag_orphan_lines`` output.
 
-    Both come from the same flagged lines, so a caller that persists them
+    Both come from the same flagged lines, so a caller that writes those first
     shuffles the line table once for both outputs.
     """
     return (flagged.where(~F.col("is_orphan")).select(*LINE_COLUMNS),

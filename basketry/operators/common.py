@@ -17,9 +17,6 @@ from basketry.functions.measures import customer_key
 from basketry.functions.text import normalize_name
 from basketry.sources.raw import RawTables
 
-# A dimension is broadcast to every task only when a row count proves it small.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class OrderData:
@@ -68,15 +65,3 @@ def order_pairs(d: OrderData, order_columns: list[str], line_columns: list[str])
     """Inner join of orders and lines: every matching (order row, line row) pair."""
     return d.orders.select("order_id", *order_columns).join(
         d.lines.select("order_id", *line_columns), "order_id")
-
-
-def with_dimension(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a dimension, broadcasting it only when counted below ``max_rows``.
-
-    Above the bound the planner's shuffle join (and AQE) takes over, so a
-    catalog that outgrows memory degrades to a sort-merge join, not a failure.
-    """
-    if dim.count() <= max_rows:
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)

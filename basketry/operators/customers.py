@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import micros_between
 from basketry.functions.measures import (is_known, money, purchase_revenue, returned_units,
                                          rounded_quotient)
-from basketry.operators.common import OrderData, with_dimension
+from basketry.operators.common import OrderData
 from basketry.operators.ranking import global_position, running_share, tile_of
 from basketry.operators.sales import order_revenue_pairs
 from basketry.operators.sequences import previous_time
@@ -89,8 +89,8 @@ def order_gaps(d: OrderData, risk_days: int = 30) -> DataFrame:
 
 def category_shift(d: OrderData) -> DataFrame:
     """Category of each known customer's first and most recent line, and whether they differ."""
-    lines = with_dimension(d.lines.select("order_id", "item_id", "product_id"),
-                           d.products.select("product_id", "category"), "product_id")
+    lines = d.lines.select("order_id", "item_id", "product_id").join(
+        d.products.select("product_id", "category"), "product_id")
     # Within one order, time and order_id are fixed, so the order's first and
     # last lines are those of smallest and largest item_id.
     per_order = lines.groupBy("order_id").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import (line_revenue, money, purchase_revenue, purchased_units,
                                          returned_units, rounded_quotient)
-from basketry.operators.common import OrderData, known_order_lines, with_dimension
+from basketry.operators.common import OrderData, known_order_lines
 
 # Products in one order beyond which its pairs are formed by several tasks.
 BASKET_PRODUCTS = 1000
@@ -29,7 +29,7 @@ def per_product_units(d: OrderData) -> DataFrame:
 def over_returned_products(d: OrderData) -> DataFrame:
     """Products with strictly more units returned than purchased."""
     units = per_product_units(d).where(F.col("returned") > F.col("purchased"))
-    joined = with_dimension(units, d.products.select("product_id", "product_name"), "product_id")
+    joined = units.join(d.products.select("product_id", "product_name"), "product_id")
     return joined.select("product_id", "product_name",
                          F.col("purchased").cast("bigint").alias("total_purchased"),
                          F.col("returned").cast("bigint").alias("total_returned"))
@@ -37,8 +37,7 @@ def over_returned_products(d: OrderData) -> DataFrame:
 
 def category_return_rate(d: OrderData) -> DataFrame:
     """Returned units / purchased units per category, 4 places; null without purchases."""
-    joined = with_dimension(per_product_units(d), d.products.select("product_id", "category"),
-                            "product_id")
+    joined = per_product_units(d).join(d.products.select("product_id", "category"), "product_id")
     per_cat = joined.groupBy("category").agg(
         F.sum("returned").cast("bigint").alias("returned_items"),
         F.sum("purchased").cast("bigint").alias("purchased_items"))
@@ -51,8 +50,7 @@ def product_rank_in_category(d: OrderData) -> DataFrame:
     """Dense rank of normalized product names by purchase revenue within each category."""
     lines = known_order_lines(d, *_LINE_FIELDS).where(F.col("quantity") > 0)
     per_product = lines.groupBy("product_id").agg(F.sum(line_revenue()).alias("revenue"))
-    joined = with_dimension(per_product, d.products.select("product_id", "category", "product_name"),
-                            "product_id")
+    joined = per_product.join(d.products.select("product_id", "category", "product_name"), "product_id")
     per_name = joined.groupBy("category", "product_name").agg(F.sum("revenue").alias("revenue"))
     w = Window.partitionBy("category").orderBy(F.desc_nulls_last("revenue"))
     return per_name.select("category", "product_name", money(F.col("revenue")).alias("total_revenue"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import line_revenue, money, percent_change
-from basketry.operators.common import OrderData, with_dimension
+from basketry.operators.common import OrderData
 
 def _zero():
     return F.lit(Decimal(0))
@@ -60,7 +60,7 @@ def top_products(d: OrderData, start: str = "2025-06-01", end: str = "2025-06-30
     """The n most purchased normalized product names by units in the range."""
     pairs = _purchase_pairs(d, start, end)
     per_product = pairs.groupBy("product_id").agg(F.sum("quantity").alias("qty"))
-    named = with_dimension(per_product, d.products.select("product_id", "product_name"), "product_id")
+    named = per_product.join(d.products.select("product_id", "product_name"), "product_id")
     top = (named.groupBy("product_name").agg(F.sum("qty").cast("bigint").alias("total_qty"))
            .orderBy(F.desc("total_qty"), "product_name").limit(n))
     w = Window.orderBy(F.desc("total_qty"), "product_name")  # at most n rows

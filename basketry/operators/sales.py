@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import twelve_months_before
 from basketry.functions.measures import (is_known, line_revenue, money, purchase_revenue,
                                          purchased_units, returned_units, rounded_quotient)
-from basketry.operators.common import OrderData, known_order_lines, with_dimension
+from basketry.operators.common import OrderData, known_order_lines
 
 
 def per_order_purchase_revenue(d: OrderData) -> DataFrame:
@@ -41,7 +41,7 @@ def category_revenue(d: OrderData) -> DataFrame:
     lines = known_order_lines(d, "order_id", "product_id", "quantity", "unit_price",
                               "discount_percent").where(F.col("quantity") > 0)
     per_product = lines.groupBy("product_id").agg(F.sum(line_revenue()).alias("revenue"))
-    joined = with_dimension(per_product, d.products.select("product_id", "category"), "product_id")
+    joined = per_product.join(d.products.select("product_id", "category"), "product_id")
     return (joined.groupBy("category").agg(F.sum("revenue").alias("revenue"))
             .select("category", money(F.col("revenue")).alias("total_revenue")))
 
@@ -151,9 +151,9 @@ def basket_size_distribution(d: OrderData) -> DataFrame:
 
 def region_category_rollup(d: OrderData) -> DataFrame:
     """Purchase revenue by region and category, region subtotals and a grand total."""
-    lines = with_dimension(
-        d.lines.where(F.col("quantity") > 0).select("order_id", "product_id", line_revenue().alias("rev")),
-        d.products.select("product_id", "category"), "product_id")
+    lines = (d.lines.where(F.col("quantity") > 0)
+             .select("order_id", "product_id", line_revenue().alias("rev"))
+             .join(d.products.select("product_id", "category"), "product_id"))
     per_order_cat = lines.groupBy("order_id", "category").agg(F.sum("rev").alias("rev"))
     pairs = d.orders.select("order_id", "region_code").join(per_order_cat, "order_id")
     detail = pairs.groupBy("region_code", "category").agg(F.sum("rev").alias("rev"))
@@ -176,7 +176,7 @@ def gross_margin_by_category(d: OrderData) -> DataFrame:
         F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
     products = d.products.where(F.col("cost_price").isNotNull()).select(
         "product_id", "category", "cost_price")
-    joined = with_dimension(per_product, products, "product_id")
+    joined = per_product.join(products, "product_id")
     per_cat = joined.groupBy("category").agg(
         F.sum("revenue").alias("revenue"),
         F.sum(F.col("units") * F.col("cost_price")).alias("cost"))
@@ -197,7 +197,7 @@ def discount_cost_by_category(d: OrderData) -> DataFrame:
         F.sum(q * p).alias("list_revenue"),
         F.sum(q * p * disc * F.lit(Decimal("0.01"))).alias("discount_amount"),
         F.count_if(disc != 0).alias("discounted_lines"))
-    joined = with_dimension(per_product, d.products.select("product_id", "category"), "product_id")
+    joined = per_product.join(d.products.select("product_id", "category"), "product_id")
     per_cat = joined.groupBy("category").agg(
         F.sum("list_revenue").alias("list_revenue"), F.sum("discount_amount").alias("discount_amount"),
         F.sum("discounted_lines").alias("discounted_lines"))

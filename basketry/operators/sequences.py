@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import epoch_micros
 
 SLICE_SECONDS = 3600
+# Rows without a time come before all others. They are dealt out over slices of their own.
 _NULL_SLICE = -(1 << 62)
+_NULL_SLICES = 4096
 
 
 def previous_time(df: DataFrame, key: str, ts: str, out: str = "previous_ts",
@@ -28,9 +30,10 @@ def previous_time(df: DataFrame, key: str, ts: str, out: str = "previous_ts",
     slice table, so the large side is joined only once, on (key, slice).
     """
     order = [F.asc_nulls_first(ts)] + [F.col(c) for c in (tiebreak or [])]
-    # Null times form the first slice; a sentinel keeps the join key non-null.
+    # The order among null times doesn't matter: what precedes or follows one is null.
+    undated = F.lit(_NULL_SLICE) + F.pmod(F.hash(*df.columns), F.lit(_NULL_SLICES))
     sliced = df.withColumn("_slice", F.coalesce(
-        F.floor(epoch_micros(F.col(ts)) / F.lit(slice_seconds * 1_000_000)), F.lit(_NULL_SLICE)))
+        F.floor(epoch_micros(F.col(ts)) / F.lit(slice_seconds * 1_000_000)), undated))
     w_in = Window.partitionBy(key, "_slice").orderBy(*order)
     local = (sliced.withColumn("_prev_local", F.lag(ts).over(w_in))
              .withColumn("_pos", F.row_number().over(w_in)))

@@ -31,7 +31,7 @@ def cut_in_batches(df: DataFrame, batches: int) -> list[DataFrame]:
     files = ordered.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     offsets = files.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    positioned = ordered.join(F.broadcast(offsets), "_file").withColumn(
+    positioned = ordered.join(offsets, "_file").withColumn(
         "_pos", F.col("_before") + F.col("_row"))
     return [positioned.where((F.col("_pos") >= k * size) & (F.col("_pos") < (k + 1) * size))
             .drop("_before") for k in range(max(1, batches))]

@@ -12,7 +12,6 @@ import dataclasses
 import hashlib
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,7 +82,7 @@ def cleaned_tables(spark: SparkSession, raw_folder: str, as_of: str = audits.DEF
     """The six outputs of the cleaning job, as lazy DataFrames.
 
     ``flagged_lines`` (from ``cleaning.flag_orphan_lines``) may be passed in
-    already persisted, so both line outputs share one join.
+    already written, so both line outputs share one join.
     """
     raw = read_raw_tables(spark, raw_folder)
     if flagged_lines is None:
@@ -114,19 +113,20 @@ def clean_and_validate(spark: SparkSession, raw_folder: str, out_root: str,
     kept (used when resuming an interrupted refresh).
     """
     raw = read_raw_tables(spark, raw_folder)
-    # The flagged lines feed both cleaned_order_items and orphan_items; keeping
-    # them on executor disk means the line table is joined and shuffled once.
-    # Lost blocks are recomputed from the scan.
-    flagged = cleaning.flag_orphan_lines(raw.order_lines, raw.shop_orders).persist(StorageLevel.DISK_ONLY)
+    # The flagged lines feed both cleaned_order_items and orphan_items. They are written
+    # once, laid out by the flag, so the line table is joined once and each output
+    # reads only its own part.
+    flagged = cleaning.flag_orphan_lines(raw.order_lines, raw.shop_orders)
+    lines = f"{out_root}/_flagged_items"
+    if not (skip_written and committed_batches(spark, lines)):
+        commit_snapshot(flagged, lines, ["is_orphan"])
     counts = []
-    try:
-        for name, df in cleaned_tables(spark, raw_folder, as_of, flagged).items():
-            root = f"{out_root}/{name}"
-            if not (skip_written and committed_batches(spark, root)):
-                commit_snapshot(df, root)
-            counts.append((name, read_snapshot(spark, root, CLEANED_OUTPUTS[name]).count()))
-    finally:
-        flagged.unpersist()
+    written = read_snapshot(spark, lines, flagged.schema)
+    for name, df in cleaned_tables(spark, raw_folder, as_of, written).items():
+        root = f"{out_root}/{name}"
+        if not (skip_written and committed_batches(spark, root)):
+            commit_snapshot(df, root)
+        counts.append((name, read_snapshot(spark, root, CLEANED_OUTPUTS[name]).count()))
     return _count_rows(spark, counts)
 
 

@@ -30,8 +30,7 @@ RECOMMENDED_CONF = {
 # Scans split into 256 MB tasks; shuffles start wide (AQE merges small
 # partitions down to ~256 MB after seeing real sizes), so one task never holds
 # more than it can sort in memory; skewed join partitions above 512 MB and 5x
-# the median are split. Automatic broadcast stays at 64 MB: dimension joins
-# check row counts themselves (operators.common.with_dimension).
+# the median are split. Sides of a join below 64 MB are broadcast.
 CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.shuffle.partitions": "20000",

@@ -119,12 +119,12 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, reduce) -> str
     return upto
 
 
-def commit_snapshot(df: DataFrame, root: str) -> str:
+def commit_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write a new version of a whole table; earlier versions stay readable until then."""
     spark = df.sparkSession
     versions = committed_batches(spark, root)
     version = f"{(int(versions[-1]) + 1) if versions else 1:012d}"
-    write_batch(df, root, version)
+    write_batch(df, root, version, partition_by)
     return version
 
 

@@ -105,5 +105,6 @@ def _empty_as_null(df: DataFrame) -> DataFrame:
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """True when both hold the same multiset of rows, empty text counted as null."""
-    a, b = _empty_as_null(left), _empty_as_null(right.select(*left.columns))
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    both = _empty_as_null(left).withColumn("_count", F.lit(1)).unionByName(
+        _empty_as_null(right.select(*left.columns)).withColumn("_count", F.lit(-1)))
+    return both.groupBy(*left.columns).agg(F.sum("_count").alias("_count")).where("_count != 0").isEmpty()
