@@ -127,12 +127,43 @@ def test_everything_is_kept_without_ratings(make_documents, spark):
     assert quality.kept_documents(documents, quality.fit_grades(documents, labels)).count() == 2
 
 
-def test_licence_families_and_mentions(make_documents, clashing):
-    text = "\n".join([
-        "An opening line about boats.",
-        "This tool is Licensed under the Apache License, Version 2.0 (see below).",
-        "She showed her driving licence to the officer and drove on along the coast."])
-    found = licenses.license_paragraphs(clashing(make_documents([(1, text), (2, None), (3, "")]))).collect()
-    families = [r.family for r in sorted(found, key=lambda r: r.paragraph)]
-    assert families == ["apache", licenses.UNKNOWN]
+# Statements that the classifier was not trained on, by family; made up for the test.
+STATED = {
+    "apache": ["The toolkit comes with an Apache-2.0 licence.", "Use it as the Apache License, Version 2.0 allows."],
+    "agpl": ["The server may be used under the GNU Affero General Public License only."],
+    "bsd": ["We chose the BSD 3-Clause License for this library.", "It carries a 2-clause BSD license."],
+    "cc-by": ["Photos: Creative Commons Attribution 4.0 International License.", "Text is CC BY 4.0 unless noted."],
+    "cc-by-nc": ["The maps may be shared as CC BY-NC 4.0."],
+    "cc-by-sa": ["Articles carry the CC-BY-SA 4.0 license.", "This work is licensed under the Creative Commons\n"
+                 "Attribution-ShareAlike 4.0 International License."],
+    "cc0": ["The data set is offered as CC0 1.0 Universal."],
+    "epl": ["All plug-ins fall under the Eclipse Public License v2.0.", "SPDX-License-Identifier: EPL-2.0"],
+    "gpl": ["It is free software under the GNU General Public\nLicense, version 3 or later.", "GNU GPL version 2 applies."],
+    "isc": ["SPDX-License-Identifier: ISC License", "The parser is offered with the ISC license."],
+    "lgpl": ["Link to it freely: GNU Lesser General Public License."],
+    "mit": ["SPDX-License-Identifier: MIT License", "Copyright 2020 A. Author, MIT license."],
+    "mpl": ["Each file is under the Mozilla Public\nLicense, v. 2.0."],
+    "proprietary": ["Copyright 2021 Example Ltd. All rights reserved."],
+}
+MENTIONS = ["She showed her driving licence to the officer.", "The licence of the pub was renewed for a year.",
+            "A new copyright law was debated.", "Their fishing licences cost more than the boat."]
+
+
+def test_licences_stated_in_other_words_are_found(make_documents, clashing):
+    stated = [(family, text) for family, found in STATED.items() for text in found]
+    rows = [(i, f"An opening line about boats.\n{text}\nThe end, by the sea.") for i, (_, text) in enumerate(stated)]
+    rows += [(100 + i, text) for i, text in enumerate(MENTIONS)] + [(200, None), (201, "")]
+    found = {}
+    for r in licenses.license_paragraphs(clashing(make_documents(rows))).collect():
+        found.setdefault(r.doc_id, set()).add(r.family)
+    right = [family in found.get(i, ()) and found[i] <= {family, licenses.UNKNOWN} for i, (family, _) in enumerate(stated)]
+    assert sum(right) >= 0.9 * len(right), [s for s, ok in zip(stated, right) if not ok]
+    assert all(found[100 + i] == {licenses.UNKNOWN} for i in range(len(MENTIONS)))
+    assert not {200, 201} & set(found)
+
+
+def test_licences_in_long_texts_and_repeated_rows(make_documents):
+    text = "word " * 50_000 + "\nReleased under the MIT License.\n" + "line\n" * 20_000
+    found = licenses.license_paragraphs(make_documents([(1, text), (1, text)])).collect()
+    assert [(r.paragraph, r.family) for r in found] == [(1, "mit")] * 2
     assert licenses.license_paragraphs(make_documents([])).count() == 0
