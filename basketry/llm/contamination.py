@@ -154,16 +154,20 @@ class ItemIndex:
     def _scored(self, rows: np.ndarray, row: np.ndarray, word: np.ndarray,
                 opened: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Scores of the items in opened blocks (one flag per passage and block)."""
-        blocks, count = len(opened) // len(rows), len(self.items)
+        blocks = len(opened) // len(rows)
         useful = opened.reshape(-1, blocks).any(axis=1)[row]
         row, word = row[useful], word[useful]
         at, entry = _entries(self.postings[0], word)
         item = self.postings[1][entry]
-        inside = opened[row[at] * blocks + item // BLOCK_ITEMS]
-        cells, cell = np.unique(row[at][inside] * count + item[inside], return_inverse=True)
-        scores = np.bincount(cell, self.postings[2][entry[inside]], len(cells))
+        key = row[at] * blocks + item // BLOCK_ITEMS
+        inside = opened[key]
+        # One cell per item of each opened block, in the order of the blocks.
+        number, places = np.cumsum(opened) - 1, np.flatnonzero(opened)
+        cell = number[key[inside]] * BLOCK_ITEMS + item[inside] % BLOCK_ITEMS
+        scores = np.bincount(cell, self.postings[2][entry[inside]], len(places) * BLOCK_ITEMS)
         for i in np.flatnonzero(scores >= MIN_SCORE).tolist():
-            yield int(rows[cells[i] // count]), int(cells[i] % count), float(scores[i])
+            place, offset = int(places[i // BLOCK_ITEMS]), i % BLOCK_ITEMS
+            yield int(rows[place // blocks]), place % blocks * BLOCK_ITEMS + offset, float(scores[i])
 
 
 def _entries(starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
