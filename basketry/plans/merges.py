@@ -117,20 +117,22 @@ def customer_master_upsert(spark: SparkSession, accounts: DataFrame, out_root: s
 _STATUS_CHANGES = T.StructType([
     T.StructField("order_id", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("updated_at", T.TimestampNTZType()), T.StructField("rank", T.IntegerType())])
-ORDER_STATUS_COLUMNS = [f.name for f in SHOP_ORDERS.fields] + ["status_source"]
+_ORDER_TABLE = T.StructType(SHOP_ORDERS.fields + [T.StructField("status_source", T.StringType())])
 
 
 def init_order_table(shop_orders: DataFrame, target_root: str) -> None:
     """Start the order table: one row per order_id, exported statuses."""
-    commit_snapshot(shop_orders.dropDuplicates(["order_id"]), f"{target_root}/orders")
+    commit_snapshot(shop_orders.dropDuplicates(["order_id"]).withColumn("status_source", F.lit("export")),
+                    f"{target_root}/orders")
 
 
 def apply_status_batch(spark: SparkSession, feed_batch: DataFrame, number: int,
                        target_root: str, reject_root: str) -> None:
-    """Apply one feed batch: record each known order's newest change; reject unknown orders.
+    """Record each known order's newest change in one feed batch; reject unknown orders.
 
     A batch writes only its own changes, so its cost follows the batch, not
-    the order table. Replaying a batch id is a no-op.
+    the order table; ``update_order_table`` then brings them into the orders.
+    Replaying a batch id is a no-op.
     """
     order_ids = read_snapshot(spark, f"{target_root}/orders", SHOP_ORDERS).select("order_id")
     feed = feed_batch.select(*[f.name for f in STATUS_UPDATES.fields])
@@ -152,16 +154,26 @@ def compact_status_changes(spark: SparkSession, target_root: str) -> str | None:
     return compact(spark, f"{target_root}/status_changes", _STATUS_CHANGES, _newest_status_rows)
 
 
-def read_order_table(spark: SparkSession, target_root: str) -> DataFrame:
-    """Orders with the newest applied feed status (by updated_at, then status order)."""
-    orders = read_snapshot(spark, f"{target_root}/orders", SHOP_ORDERS)
-    log = read_batches(spark, f"{target_root}/status_changes", _STATUS_CHANGES)
-    newest = log.groupBy("order_id").agg(F.max(F.struct("updated_at", "rank", "status")).alias("n"))
-    j = orders.join(newest, "order_id", "left")
-    return j.select(
+def update_order_table(spark: SparkSession, target_root: str) -> None:
+    """Replace the statuses of the stored orders by the newest recorded changes, in one commit.
+
+    The newest change is the one with the latest updated_at, then the furthest
+    status. It is taken over all recorded batches, so late batches and repeated
+    updates never bring an older status back. Readers see all new statuses or none.
+    """
+    orders = read_snapshot(spark, f"{target_root}/orders", _ORDER_TABLE)
+    newest = _newest_status_rows(read_batches(spark, f"{target_root}/status_changes", _STATUS_CHANGES))
+    changed = orders.join(newest.select("order_id", F.struct("status").alias("n")), "order_id", "left")
+    commit_snapshot(changed.select(
         "order_id", "customer_id", "order_date",
-        F.coalesce(F.col("n.status"), F.col("status")).alias("status"), "region_code",
-        F.when(F.col("n").isNotNull(), "feed").otherwise("export").alias("status_source"))
+        F.coalesce("n.status", "status").alias("status"), "region_code",
+        F.when(F.col("n").isNotNull(), "feed").otherwise(F.col("status_source")).alias("status_source")),
+        f"{target_root}/orders")
+
+
+def read_order_table(spark: SparkSession, target_root: str) -> DataFrame:
+    """The stored orders as of the last ``update_order_table``."""
+    return read_snapshot(spark, f"{target_root}/orders", _ORDER_TABLE)
 
 
 def order_status_upsert(spark: SparkSession, shop_orders: DataFrame, feed: DataFrame,
@@ -170,4 +182,5 @@ def order_status_upsert(spark: SparkSession, shop_orders: DataFrame, feed: DataF
     init_order_table(shop_orders, target)
     for number, batch in enumerate(cut_in_batches(feed, batches)):
         apply_status_batch(spark, batch, number, target, rejects)
+    update_order_table(spark, target)
     return read_order_table(spark, target)

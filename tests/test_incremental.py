@@ -50,6 +50,14 @@ def test_status_upsert_any_batches(spark, odd, scratch):
             assert (r.status, r.status_source) == (current[r.order_id], "feed")
         else:
             assert r.status_source == "export"
+    # The stored orders themselves hold the new statuses; the same feed again changes nothing.
+    table = os.path.join(scratch, "b", "order_table")
+    for number, batch in enumerate(merges.cut_in_batches(feed, 6)):
+        merges.apply_status_batch(spark, batch, number, table, os.path.join(scratch, "b", "status_rejects"))
+    merges.update_order_table(spark, table)
+    newest = max(os.listdir(os.path.join(table, "orders", "data")))
+    stored = spark.read.parquet(os.path.join(table, "orders", "data", newest))
+    assert canonical(stored.collect()) == canonical(one.collect())
 
 
 def test_compaction_keeps_the_same_tables(spark, odd, scratch):
@@ -73,5 +81,7 @@ def test_compaction_keeps_the_same_tables(spark, odd, scratch):
         merges.apply_status_batch(spark, batch, number, table, os.path.join(scratch, "rejects"))
         if number == 1:
             merges.compact_status_changes(spark, table)
+            merges.update_order_table(spark, table)
+    merges.update_order_table(spark, table)
     plain = merges.order_status_upsert(spark, orders, feed, os.path.join(scratch, "plain-orders"), 4)
     assert canonical(merges.read_order_table(spark, table).collect()) == canonical(plain.collect())
