@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.tables import numbered, place, stored, texts
@@ -101,21 +101,15 @@ def near_links(distinct: DataFrame) -> DataFrame:
     ``distinct`` holds each fingerprint (bits) once with an id (first_id).
     """
     halves = _under_masks(distinct.withColumn("outer_key", F.lit(0).cast("bigint")),
-                          _kept_quarters(range(64)), "outer_key")
+                          _listed(_kept_quarters(range(64))), "outer_key", "outer_key")
     crowded = halves.groupBy("outer_key").count().where(F.col("count") > CROWD) \
         .select("outer_key", F.lit(True).alias("crowded"))
-    sorted_out = halves.join(crowded, "outer_key", "left")
-    calm = sorted_out.where("crowded is null").select(
-        F.col("outer_key").alias("key"), "bits", "first_id")
-    # 48 of the 64 bits are equal below this level, so a group has at most 65,536 members.
-    divided = sorted_out.where("crowded").select("bits", "first_id", "outer_key", "mask")
-    finer = None
+    # 48 of the 64 bits are equal once a group is divided, so it has at most 65,536 members.
+    finer = F.when(F.col("crowded").isNull(), F.array(F.lit(0).cast("bigint")))
     for mask in _kept_quarters(range(64)):
         free = [bit for bit in range(64) if not mask >> bit & 1]
-        part = _under_masks(divided.where(F.col("mask") == _signed(mask)),
-                            _kept_quarters(free), "outer_key")
-        finer = part if finer is None else finer.unionByName(part)
-    together = calm.unionByName(finer.select(F.col("outer_key").alias("key"), "bits", "first_id"))
+        finer = finer.when(F.col("mask") == _signed(mask), _listed(_kept_quarters(free)))
+    together = _under_masks(halves.join(crowded, "outer_key", "left"), finer, "outer_key", "key")
     groups = together.groupBy("key").agg(
         F.collect_list(F.struct("bits", "first_id")).alias("members")).where(F.size("members") > 1)
     id_type = distinct.schema["first_id"].dataType.simpleString()
@@ -133,10 +127,13 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def _under_masks(rows: DataFrame, masks: list[int], key: str) -> DataFrame:
-    """Each row once per mask, its key extended by the mask and the bits under it."""
-    listed = F.explode(F.array(*[F.lit(_signed(m)) for m in masks]))
-    return rows.select("bits", "first_id", F.col(key).alias("before"), listed.alias("mask")) \
+def _listed(masks: list[int]) -> Column:
+    return F.array(*[F.lit(_signed(m)).cast("bigint") for m in masks])
+
+
+def _under_masks(rows: DataFrame, masks: Column, before: str, key: str) -> DataFrame:
+    """Each row once per mask, with a key made of the one before, the mask and the bits under it."""
+    return rows.select("bits", "first_id", F.col(before).alias("before"), F.explode(masks).alias("mask")) \
         .select("bits", "first_id", "mask", F.xxhash64(
             "before", "mask", F.col("bits").bitwiseAND(F.col("mask"))).alias(key))
 
