@@ -7,7 +7,9 @@ batch or restarting after a stop never doubles or loses rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,19 +24,31 @@ def batch_id(number: int) -> str:
 
 
 def cut_in_batches(df: DataFrame, batches: int) -> list[DataFrame]:
-    """Split a table into consecutive batches by stored row order (file, row)."""
+    """Split a table into consecutive batches by stored row order (file, row).
+
+    Each batch is a range of stored rows, selected as they are read. So later joins
+    move the rows of one batch only, not the whole table once per batch.
+    """
     ordered = with_row_order(df)
-    bounds = ordered.agg(F.count(F.lit(1)).alias("n")).first()
-    n = int(bounds["n"])
-    size = max(1, -(-n // max(1, batches)))
-    # Position = rows of earlier files + row index, from a small per-file table.
-    files = ordered.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    offsets = files.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    positioned = ordered.join(offsets, "_file").withColumn(
-        "_pos", F.col("_before") + F.col("_row"))
-    return [positioned.where((F.col("_pos") >= k * size) & (F.col("_pos") < (k + 1) * size))
-            .drop("_before") for k in range(max(1, batches))]
+    counts = ordered.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()  # one row per file
+    files = sorted((r["_file"], r["n"]) for r in counts)
+    starts = list(accumulate((n for _, n in files), initial=0))
+    size = max(1, -(-starts[-1] // max(1, batches)))
+    places = [(name, before) for (name, _), before in zip(files, starts)]
+    offsets = F.broadcast(df.sparkSession.createDataFrame(places, "_file string, _before bigint"))
+
+    def batch(low: int, high: int) -> DataFrame:
+        inside = [place for place, end in zip(places, starts[1:]) if place[1] < high and end > low]
+        if not inside:
+            rows = ordered.where(F.lit(False))
+        else:
+            (first, skipped), (last, before_last) = inside[0], inside[-1]
+            rows = ordered.where(F.col("_file").between(first, last)
+                                 & ((F.col("_file") > first) | (F.col("_row") >= low - skipped))
+                                 & ((F.col("_file") < last) | (F.col("_row") < high - before_last)))
+        return rows.join(offsets, "_file").withColumn("_pos", F.col("_before") + F.col("_row")).drop("_before")
+
+    return [batch(k * size, (k + 1) * size) for k in range(max(1, batches))]
 
 
 # Lines ---------------------------------------------------------------------

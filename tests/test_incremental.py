@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, status_feed
@@ -29,6 +30,17 @@ def test_line_merge_is_batch_invariant_and_replay_safe(spark, odd, scratch):
     assert orphans == cleaning.orphan_order_lines(lines, orders).count()
 
 
+@pytest.mark.parametrize("table", ["order_lines"])
+def test_a_batch_is_selected_before_it_is_joined(spark, odd, table):
+    rows = read_table(spark, odd, table)
+    cut = merges.cut_in_batches(rows, 3)
+    assert canonical([r for b in cut for r in b.select(*rows.columns).collect()]) == canonical(rows.collect())
+    known = cut[1].join(read_table(spark, odd, "shop_orders").select("order_id"), "order_id", "left_semi")
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("LeftSemi"):].splitlines()
+    assert any("Filter" in step and "row_index" in step for step in below)
+
+
 def test_customer_upsert_keeps_last_sent_version(spark, odd, scratch):
     accounts = read_table(spark, odd, "accounts")
     ordered = accounts.select("*", F.col("_metadata.row_index").alias("_pos"))
