@@ -13,6 +13,8 @@ from basketry.operators.common import OrderData, known_order_lines
 
 # Products in one order beyond which its pairs are formed by several tasks.
 BASKET_PRODUCTS = 1000
+# Order lines whose pairs one task forms and counts.
+LINES_PER_TASK = 200_000
 _LINE_FIELDS = ("order_id", "product_id", "quantity", "unit_price", "discount_percent")
 
 
@@ -68,13 +70,25 @@ def basket_counts(d: OrderData) -> DataFrame:
     return counts.join(d.orders.select("order_id"), "order_id", "left_semi")
 
 
-def basket_pairs(baskets: DataFrame, largest: int = BASKET_PRODUCTS) -> DataFrame:
+def pairing_tasks(d: OrderData) -> int:
+    """Tasks to form pairs in: they grow with the lines, so that one task's pairs don't.
+
+    Baskets are small before they are paired and large after, so tasks sized by
+    what they read would hold too many pairs.
+    """
+    return max(d.lines.sparkSession.sparkContext.defaultParallelism, -(-d.lines.count() // LINES_PER_TASK))
+
+
+def basket_pairs(baskets: DataFrame, largest: int = BASKET_PRODUCTS, tasks: int | None = None) -> DataFrame:
     """product_a < product_b, times (n_a x n_b): one row per pair and order.
 
     A basket of up to ``largest`` products is joined with itself in one piece. A
     larger one is dealt into blocks, and every pair of its blocks is a join key of
-    its own, so its pairs are formed by several tasks.
+    its own, so its pairs are formed by several tasks. ``tasks`` spreads the baskets
+    over that many tasks (see ``pairing_tasks``).
     """
+    if tasks:
+        baskets = baskets.repartition(tasks, "order_id")
     sized = baskets.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
 
     def side(df: DataFrame, name: str, *keys: str) -> DataFrame:
@@ -93,14 +107,14 @@ def basket_pairs(baskets: DataFrame, largest: int = BASKET_PRODUCTS) -> DataFram
         "product_a", "product_b", (F.col("n_a") * F.col("n_b")).alias("times"))
 
 
-def pair_counts(baskets: DataFrame, largest: int = BASKET_PRODUCTS) -> DataFrame:
+def pair_counts(baskets: DataFrame, largest: int = BASKET_PRODUCTS, tasks: int | None = None) -> DataFrame:
     """product_a < product_b, times: how often two products share an order, over all orders."""
-    return basket_pairs(baskets, largest).groupBy("product_a", "product_b").agg(F.sum("times").alias("times"))
+    return basket_pairs(baskets, largest, tasks).groupBy("product_a", "product_b").agg(F.sum("times").alias("times"))
 
 
 def product_pairs(d: OrderData) -> DataFrame:
     """How often two products share lines of one order (all line rows count)."""
-    return pair_counts(basket_counts(d)).select(
+    return pair_counts(basket_counts(d), tasks=pairing_tasks(d)).select(
         "product_a", "product_b", F.col("times").cast("bigint").alias("times_bought_together"))
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 from decimal import Decimal
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import products
@@ -44,6 +45,22 @@ def test_one_huge_basket_is_shared_out(spark):
     assert len(tasks) >= 4 and max(r["count"] for r in tasks) < 400 * 399 // 4
 
 
+@pytest.mark.parametrize("pairs_of", [products.product_pairs])
+def test_pairs_of_more_lines_are_formed_by_more_tasks(spark, monkeypatch, pairs_of):
+    d = order_data(spark, {f"order {i}": ["P1", "P2", "P3"] for i in range(100)}, [f"order {i}" for i in range(100)])
+    form, used = products.basket_pairs, []
+
+    def basket_pairs(*args):
+        pairs = form(*args)
+        used.append(pairs.select(F.spark_partition_id()).distinct().count())
+        return pairs
+
+    monkeypatch.setattr(products, "LINES_PER_TASK", 10)
+    monkeypatch.setattr(products, "basket_pairs", basket_pairs)
+    assert pairs_of(d).count() == 3
+    assert used[0] > 15
+
+
 def test_lines_without_an_order_are_counted_before_they_move(spark):
     d = order_data(spark, {"lost": ["P1"] * 50}, ["found"])
     plan = products.basket_counts(d)._jdf.queryExecution().executedPlan().toString()
