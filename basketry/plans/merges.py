@@ -152,8 +152,10 @@ def apply_status_batch(spark: SparkSession, feed_batch: DataFrame, number: int,
     feed = feed_batch.select(*[f.name for f in STATUS_UPDATES.fields])
     rejects = feed.join(order_ids, "order_id", "left_anti")
     known = feed.join(order_ids, "order_id", "left_semi")
-    newest = status_feed.latest_changes(status_feed.distinct_changes(known)).select(
-        "order_id", "status", "updated_at", status_feed.status_rank(F.col("status")).alias("rank"))
+    # The newest change is the same however often it was sent, so repeats need no step of their own.
+    status = F.upper("status")
+    newest = _newest_status_rows(known.select("order_id", status.alias("status"), "updated_at",
+                                              status_feed.status_rank(status).alias("rank")))
     write_batch(rejects, reject_root, batch_id(number))
     write_batch(newest, f"{target_root}/status_changes", batch_id(number))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, status_feed
 from basketry.plans import merges
+from basketry.schemas import ORDER_LINES, STATUS_UPDATES
 from basketry.sources.raw import read_table
 
 from oracle import canonical
@@ -30,12 +31,15 @@ def test_line_merge_is_batch_invariant_and_replay_safe(spark, odd, scratch):
     assert orphans == cleaning.orphan_order_lines(lines, orders).count()
 
 
-@pytest.mark.parametrize("table", ["order_lines"])
-def test_a_batch_is_selected_before_it_is_joined(spark, odd, table):
-    rows = read_table(spark, odd, table)
+@pytest.mark.parametrize("schema", [ORDER_LINES, STATUS_UPDATES])
+def test_a_batch_is_selected_before_it_is_joined(spark, scratch, schema):
+    ids = F.concat(F.lit("order "), F.col("id"))
+    spark.range(0, 100, 1, 3).select(*[(ids if f.name == "order_id" else F.lit(None)).cast(f.dataType).alias(f.name)
+                                       for f in schema.fields]).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
     cut = merges.cut_in_batches(rows, 3)
     assert canonical([r for b in cut for r in b.select(*rows.columns).collect()]) == canonical(rows.collect())
-    known = cut[1].join(read_table(spark, odd, "shop_orders").select("order_id"), "order_id", "left_semi")
+    known = cut[1].join(rows.select("order_id"), "order_id", "left_semi")
     plan = known._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.index("LeftSemi"):].splitlines()
     assert any("Filter" in step and "row_index" in step for step in below)
