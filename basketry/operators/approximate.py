@@ -14,7 +14,7 @@ from basketry.functions.measures import purchased_units
 from basketry.operators.common import OrderData, known_order_lines
 from basketry.operators.copies import numbered_copies, uniform
 from basketry.operators.customers import customer_revenue
-from basketry.operators.products import basket_counts, pair_counts
+from basketry.operators.products import basket_counts, pair_counts, pairing_tasks
 from basketry.schemas import LINE_COLUMNS
 
 # Relative standard error of the distinct-count sketches: 1%, so a 5% bound
@@ -78,7 +78,7 @@ def approx_frequent_pairs(d: OrderData, support: int = 20) -> DataFrame:
     biggest = stats.agg(F.max("m").alias("m")).first()["m"] or 0
     candidates = stats.where(F.col("lines") * F.lit(biggest) >= F.lit(support)).select("product_id")
     kept = baskets.join(candidates, "product_id", "left_semi")
-    return (pair_counts(kept).where(F.col("times") >= F.lit(support))
+    return (pair_counts(kept, tasks=pairing_tasks(d)).where(F.col("times") >= F.lit(support))
             .select("product_a", "product_b", F.col("times").cast("double").alias("times_bought_together")))
 
 
