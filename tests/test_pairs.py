@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import products
+from basketry.operators import approximate, bundles, products
 from basketry.operators.common import OrderData
 from basketry.schemas import ORDER_LINES, SHOP_ORDERS
 
@@ -45,7 +45,8 @@ def test_one_huge_basket_is_shared_out(spark):
     assert len(tasks) >= 4 and max(r["count"] for r in tasks) < 400 * 399 // 4
 
 
-@pytest.mark.parametrize("pairs_of", [products.product_pairs])
+@pytest.mark.parametrize("pairs_of", [
+    products.product_pairs, approximate.approx_frequent_pairs, bundles.product_bundle_groups])
 def test_pairs_of_more_lines_are_formed_by_more_tasks(spark, monkeypatch, pairs_of):
     d = order_data(spark, {f"order {i}": ["P1", "P2", "P3"] for i in range(100)}, [f"order {i}" for i in range(100)])
     form, used = products.basket_pairs, []
