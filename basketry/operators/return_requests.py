@@ -23,10 +23,13 @@ def settled_requests(return_requests: DataFrame, order_lines: DataFrame, feed: D
     bought = order_lines.where("quantity > 0").dropDuplicates(["item_id"]).select(
         "item_id", "order_id", money(line_revenue()).alias("value"), F.lit(True).alias("found"))
     asked = requests.join(bought, "item_id", "left").withColumnRenamed("requested_at", "at")
-    changes = distinct_changes(feed).select("order_id", F.col("updated_at").alias("at"), F.struct(
-        "updated_at", status_rank(F.col("status")).alias("rank"), "status").alias("newest"))
     # Requests without an order have no status; they skip the lookup.
-    known = newest_at(asked.where("order_id IS NOT NULL"), changes, "order_id", "at", "newest")
+    placed_orders = asked.where("order_id IS NOT NULL")
+    # Most orders have no request: their changes are left out before the rest are sorted by time.
+    changes = distinct_changes(feed.join(placed_orders.select("order_id"), "order_id", "left_semi")).select(
+        "order_id", F.col("updated_at").alias("at"), F.struct(
+            "updated_at", status_rank(F.col("status")).alias("rank"), "status").alias("newest"))
+    known = newest_at(placed_orders, changes, "order_id", "at", "newest")
     unknown = asked.where("order_id IS NULL").withColumn("newest", F.lit(None).cast(known.schema["newest"].dataType))
     placed = known.unionByName(unknown).withColumn("status_at_request", F.col("newest.status"))
     delivered = F.coalesce(F.col("found") & (F.col("status_at_request") == "DELIVERED"), F.lit(False))
