@@ -22,7 +22,7 @@ from basketry.schemas import CLEANED_SCHEMAS, ORDER_LINES, RAW_SCHEMAS
 from basketry.sources import csv_io
 from basketry.sources.batch_log import (commit_snapshot, committed_batches, read_snapshot,
                                         write_batch)
-from basketry.session import checkpoint_root
+from basketry.session import checkpoint_root, scratch_path
 from basketry.sources.raw import read_raw_tables, read_table, table_path
 
 ISSUE_REPORT_SCHEMA = T.StructType([
@@ -284,6 +284,12 @@ def analysis_batch(spark: SparkSession, cleaned: dict[str, DataFrame], out_root:
     """Run the sixteen warehouse analyses over cleaned tables; one table each."""
     d = OrderData.from_cleaned(cleaned["cleaned_customers"], cleaned["cleaned_products"],
                                cleaned["cleaned_orders"], cleaned["cleaned_order_items"])
+    # Nearly every analysis reads the lines, and telling them from orphans takes a join: they are stored once.
+    stored = f"{scratch_path(spark, 'analysed-lines')}/rows"
+    d.lines.write.parquet(stored)
+    d = dataclasses.replace(d, lines=spark.read.schema(d.lines.schema).parquet(stored))
+    # Whole orders are dealt over tasks that grow in number with the lines, so that one task's lines don't.
+    d = dataclasses.replace(d, lines=d.lines.repartition(products.pairing_tasks(d), "order_id"))
     # Six analyses start from per-order revenue: aggregate the lines once and
     # keep the result in the shared checkpoint folder for all of them.
     checkpoint_root(spark)

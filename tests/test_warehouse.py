@@ -88,6 +88,22 @@ def test_analysis_batch_over_cleaned_tables_equals_raw_queries(spark, odd, scrat
         assert canonical(written.collect()) == canonical(direct.collect()), name
 
 
+def test_analyses_read_stored_lines_in_tasks_that_grow_with_them(spark, small, scratch, monkeypatch):
+    seen = []
+
+    def analysis(d):
+        seen.append((d.lines.rdd.getNumPartitions(), d.lines._jdf.queryExecution().optimizedPlan().toString()))
+        return d.lines.groupBy("order_id").count()
+
+    monkeypatch.setattr(warehouse.products, "LINES_PER_TASK", 50)
+    monkeypatch.setattr(warehouse, "ANALYSES", {"lines_per_order": analysis})
+    tables = warehouse.cleaned_tables(spark, small)
+    warehouse.analysis_batch(spark, tables, os.path.join(scratch, "analyses"))
+    (tasks, plan), = seen
+    assert tasks == -(-tables["cleaned_order_items"].count() // 50)
+    assert "Join" not in plan
+
+
 def test_refresh_resumes_after_a_stop(spark, small, scratch):
     from basketry.sources.batch_log import committed_batches, write_batch
 
